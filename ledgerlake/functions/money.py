@@ -51,3 +51,38 @@ def ratio(numerator: Column, denominator: Column, scale: int, factor: int = 1) -
 def mean2(total: Column, count: Column) -> Column:
     """Mean amount to two places."""
     return ratio(total, count, 2)
+
+
+# SQL text for the DuckDB reference queries, which check these aggregates
+# independently. Rounding is done on integers, so it is exact.
+
+def round_div_sql(numerator: str, denominator: str, multiplier: int, scale: int) -> str:
+    """SQL for ``numerator * multiplier / denominator`` (integers) rounded half away from
+    zero to an integer, returned as DECIMAL(22, scale) after shifting ``scale`` places."""
+    n = f"(CAST({numerator} AS HUGEINT) * {multiplier})"
+    d = f"CAST({denominator} AS HUGEINT)"
+    q = f"(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))))"
+    shift = "0." + "0" * (scale - 1) + "1"
+    return f"CAST(CASE WHEN {d} <> 0 THEN CAST({q} AS DECIMAL(38,0)) * {shift} END AS DECIMAL(22,{scale}))"
+
+
+def cents_sql(amount: str) -> str:
+    """SQL for a two-place amount as integer cents."""
+    return f"CAST(({amount}) * 100 AS HUGEINT)"
+
+
+def mean2_sql(total: str, count: str) -> str:
+    return round_div_sql(cents_sql(total), count, 1, 2)
+
+
+def pct2_sql(part_cents: str, whole_cents: str) -> str:
+    """100 * part / whole to two places, both given as integers of the same unit."""
+    return round_div_sql(part_cents, whole_cents, 10000, 2)
+
+
+def sum_sql(expr: str) -> str:
+    return f"CAST(sum({expr}) AS DECIMAL(22,2))"
+
+
+def sum_or_zero_sql(expr: str) -> str:
+    return f"CAST(coalesce(sum({expr}), 0) AS DECIMAL(22,2))"

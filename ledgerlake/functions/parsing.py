@@ -23,6 +23,8 @@ SINGLE_PAYMENT_MARKERS = ("única", "unica", "")
 # Day and month of one or two digits, a four-digit year other than 0000.
 DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
 INSTALLMENT_PATTERN = r"^([0-9]+)/([0-9]+)$"
+# A plain signed decimal number, exponent allowed: the accepted amount notation.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Wide decimal used while parsing, before rounding to a column's scale.
 PARSE_DECIMAL = "decimal(38,18)"
@@ -42,7 +44,8 @@ def parse_amount_exact(c: Column | str) -> Column:
     exponent allowed. Zero is tested before any rounding, so ``0.004`` is
     kept here and becomes 0.00 only when rounded to two places.
     """
-    parsed = normalize_amount_text(c).try_cast(PARSE_DECIMAL)
+    normalized = normalize_amount_text(c)
+    parsed = F.when(normalized.rlike(NUMBER_PATTERN), normalized.try_cast(PARSE_DECIMAL))
     return F.nullif(parsed, F.lit(0).cast(PARSE_DECIMAL))
 
 
@@ -65,7 +68,9 @@ def parse_required_amount(c: Column | str, decimal_type: str) -> Column:
 def amount_is_unreadable(c: Column | str) -> Column:
     """True for non-empty text other than '-' that does not read as a number."""
     t = clean_text(c)
-    return (~t.isin("", "-")) & normalize_amount_text(c).try_cast(PARSE_DECIMAL).isNull()
+    normalized = normalize_amount_text(c)
+    readable = normalized.rlike(NUMBER_PATTERN) & normalized.try_cast(PARSE_DECIMAL).isNotNull()
+    return (~t.isin("", "-")) & ~readable
 
 
 def installment_text(c: Column | str) -> Column:

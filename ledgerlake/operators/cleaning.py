@@ -89,3 +89,22 @@ def unreadable_installment_rows(clean_lines: DataFrame) -> DataFrame:
     return clean_lines.where(F.col("num_parcela").isNull()).select(
         "arquivo_origem", "num_linha", "parcela_texto"
     )
+
+
+# DuckDB reference SQL (see ``modeling.reference_sql``).
+CLEAN_STATEMENT_LINES_SQL = """
+SELECT data_compra, nome_titular, final_cartao, categoria, descricao, parcela_texto, num_parcela, total_parcelas,
+       valor_usd, cotacao, valor_brl, arquivo_origem, num_linha
+FROM linhas_limpas WHERE data_compra IS NOT NULL"""
+
+INVALID_DATE_ROWS_SQL = """
+SELECT arquivo_origem, num_linha, data_texto AS data_compra FROM linhas_limpas WHERE data_compra IS NULL"""
+
+UNREADABLE_AMOUNT_ROWS_SQL = """
+SELECT arquivo_origem, num_linha, valor_brl_raw FROM linhas_limpas
+WHERE data_compra IS NOT NULL AND brl NOT IN ('', '-')
+  AND (CASE WHEN regexp_full_match(brl_n, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(brl_n AS DECIMAL(38,18)) END) IS NULL"""
+
+UNREADABLE_INSTALLMENT_ROWS_SQL = """
+SELECT arquivo_origem, num_linha, parcela_texto FROM linhas_limpas
+WHERE data_compra IS NOT NULL AND num_parcela IS NULL"""

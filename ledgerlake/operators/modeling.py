@@ -148,3 +148,108 @@ def unresolved_fact_rows(
         F.col("id_estabelecimento").isNull().alias("falta_estabelecimento"),
     )
     return flagged.where(F.col("falta_titular") | F.col("falta_categoria") | F.col("falta_estabelecimento"))
+
+
+def reference_sql(body: str) -> str:
+    """DuckDB SQL: ``body`` preceded by the statement-facts subqueries.
+
+    ``body`` may read ``linhas_atuais``, ``linhas_limpas`` and ``fatos``; the
+    landed tables are read under their own names. Used by tests to check the
+    Spark jobs against an independent formulation.
+    """
+    from pathlib import Path
+
+    from ledgerlake.functions.parsing import NUMBER_PATTERN
+    from ledgerlake.functions.text import WHITESPACE_CLASS
+
+    text = Path(__file__).with_name("statement_facts.sql").read_text(encoding="utf-8")
+    chain = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    number = NUMBER_PATTERN.strip("^$")
+    subqueries = chain.format(ws=WHITESPACE_CLASS, num=number)
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return "WITH " + subqueries + ",\n" + stripped[5:]
+    return "WITH " + subqueries + "\n" + body
+
+
+# DuckDB reference SQL over ``fatos`` (see ``reference_sql``).
+BUILD_DIM_DATE_SQL = """
+SELECT DISTINCT CAST(strftime(data, '%Y%m%d') AS INTEGER) AS id_data, data, CAST(day(data) AS SMALLINT) AS dia,
+       CAST(month(data) AS SMALLINT) AS mes,
+       ['Janeiro','Fevereiro','Março','Abril','Maio','Junho','Julho','Agosto','Setembro','Outubro','Novembro','Dezembro'][month(data)] AS nome_mes,
+       CAST((month(data) - 1) // 3 + 1 AS SMALLINT) AS trimestre, CAST(year(data) AS SMALLINT) AS ano,
+       CAST(isodow(data) - 1 AS SMALLINT) AS dia_semana_num,
+       ['Segunda-feira','Terça-feira','Quarta-feira','Quinta-feira','Sexta-feira','Sábado','Domingo'][isodow(data)] AS dia_semana_nome,
+       isodow(data) >= 6 AS fim_de_semana
+FROM fatos"""
+
+
+def _first_appearance_sql(keys: str, id_col: str, names: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY f_arq, f_lin) AS INTEGER) AS {id_col}, {names}
+FROM (SELECT {keys}, arg_min(arquivo_origem, (arquivo_origem, num_linha)) AS f_arq,
+             arg_min(num_linha, (arquivo_origem, num_linha)) AS f_lin
+      FROM fatos GROUP BY ALL)"""
+
+
+BUILD_DIM_HOLDER_SQL = _first_appearance_sql("nome_titular, final_cartao", "id_titular", "nome_titular, final_cartao")
+BUILD_DIM_CATEGORY_SQL = _first_appearance_sql("nome_categoria", "id_categoria", "nome_categoria")
+BUILD_DIM_MERCHANT_SQL = _first_appearance_sql("nome_estabelecimento", "id_estabelecimento", "nome_estabelecimento")
+
+LOAD_STATEMENT_WAREHOUSE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY arquivo_origem, num_linha) AS BIGINT) AS id_transacao, arquivo_origem, num_linha,
+       id_data, nome_titular, final_cartao, nome_categoria, nome_estabelecimento, valor_brl, valor_usd, cotacao,
+       parcela_texto, num_parcela, total_parcelas
+FROM fatos"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'dim_data' AS tabela, count(DISTINCT data) AS total FROM fatos
+UNION ALL SELECT 'dim_titular', count(*) FROM (SELECT DISTINCT nome_titular, final_cartao FROM fatos)
+UNION ALL SELECT 'dim_categoria', count(DISTINCT nome_categoria) FROM fatos
+UNION ALL SELECT 'dim_estabelecimento', count(DISTINCT nome_estabelecimento) FROM fatos
+UNION ALL SELECT 'fato_transacao', count(*) FROM fatos"""
+
+_REGISTRY_LOOKUP = """
+SELECT f.arquivo_origem, f.num_linha, f.id_data, f.valor_brl, t.id_titular, c.id_categoria, e.id_estabelecimento
+FROM fatos f
+LEFT JOIN (SELECT nome_titular, final_cartao, min(id_titular) AS id_titular FROM titular_cadastro GROUP BY ALL) t
+  USING (nome_titular, final_cartao)
+LEFT JOIN (SELECT nome_categoria, min(id_categoria) AS id_categoria FROM categoria_cadastro GROUP BY ALL) c
+  USING (nome_categoria)
+LEFT JOIN (SELECT nome_estabelecimento, min(id_estabelecimento) AS id_estabelecimento FROM estabelecimento_cadastro GROUP BY ALL) e
+  USING (nome_estabelecimento)"""
+
+RESOLVE_FACTS_AGAINST_REGISTRIES_SQL = f"""
+SELECT arquivo_origem, num_linha, id_data, id_titular, id_categoria, id_estabelecimento, valor_brl
+FROM ({_REGISTRY_LOOKUP})
+WHERE id_titular IS NOT NULL AND id_categoria IS NOT NULL AND id_estabelecimento IS NOT NULL"""
+
+UNRESOLVED_FACT_ROWS_SQL = f"""
+SELECT arquivo_origem, num_linha, id_titular IS NULL AS falta_titular, id_categoria IS NULL AS falta_categoria,
+       id_estabelecimento IS NULL AS falta_estabelecimento
+FROM ({_REGISTRY_LOOKUP})
+WHERE id_titular IS NULL OR id_categoria IS NULL OR id_estabelecimento IS NULL"""
+
+
+def _insert_if_absent_sql(registry: str, id_col: str, keys: list[str], fact_keys: list[str]) -> str:
+    sel = ", ".join(f"{fk} AS {k}" for k, fk in zip(keys, fact_keys))
+    on = " AND ".join(f"r.{k} = n.{k}" for k in keys)
+    names = ", ".join(keys)
+    return f"""
+SELECT CAST({id_col} AS BIGINT) AS {id_col}, {names}, false AS novo FROM {registry}
+UNION ALL
+SELECT CAST((SELECT coalesce(max({id_col}), 0) FROM {registry}) + row_number() OVER (ORDER BY f_arq, f_lin) AS BIGINT),
+       {names}, true
+FROM (SELECT {sel}, arg_min(arquivo_origem, (arquivo_origem, num_linha)) AS f_arq,
+             arg_min(num_linha, (arquivo_origem, num_linha)) AS f_lin
+      FROM fatos GROUP BY ALL) n
+WHERE NOT EXISTS (SELECT 1 FROM {registry} r WHERE {on})"""
+
+
+INSERT_NEW_CATEGORIES_SQL = _insert_if_absent_sql("categoria_cadastro", "id_categoria", ["nome_categoria"], ["nome_categoria"])
+INSERT_NEW_CARDS_SQL = _insert_if_absent_sql(
+    "titular_cadastro", "id_titular", ["nome_titular", "final_cartao"], ["nome_titular", "final_cartao"]
+)
+INSERT_NEW_MERCHANTS_SQL = _insert_if_absent_sql(
+    "estabelecimento_cadastro", "id_estabelecimento", ["nome_estabelecimento"], ["nome_estabelecimento"]
+)

@@ -15,7 +15,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import calendar as C
-from ledgerlake.functions.money import MONEY_SUM, debit, mean2, money_sum, ratio, refund, sum_or_zero
+from ledgerlake.functions.money import (
+    cents_sql,
+    debit,
+    mean2,
+    mean2_sql,
+    money_sum,
+    pct2_sql,
+    ratio,
+    refund,
+    round_div_sql,
+    sum_or_zero,
+    sum_sql,
+)
 
 SINGLE = "À Vista"
 INSTALLMENTS = "Parcelado"
@@ -264,3 +276,117 @@ def statement_totals_by_file(facts: DataFrame) -> DataFrame:
     return agg.select("arquivo_origem", "qtd_lancamentos", "total_debitos", "total_estornos", "total_fatura").orderBy(
         "arquivo_origem"
     )
+
+
+
+# DuckDB reference SQL over ``fatos`` (see ``modeling.reference_sql``): the
+# same reports written independently, used by tests to check the jobs.
+_D = "FILTER (WHERE valor_brl > 0)"
+_R = "FILTER (WHERE valor_brl < 0)"
+_NAME_OF_MONTH = "['Janeiro','Fevereiro','Março','Abril','Maio','Junho','Julho','Agosto','Setembro','Outubro','Novembro','Dezembro'][month(data)]"
+_NAME_OF_WEEKDAY = "['Segunda-feira','Terça-feira','Quarta-feira','Quinta-feira','Sexta-feira','Sábado','Domingo'][isodow(data)]"
+_Y = "CAST(year(data) AS SMALLINT)"
+_M = "CAST(month(data) AS SMALLINT)"
+
+SPEND_BY_HOLDER_SQL = f"""
+SELECT nome_titular, final_cartao, count(*) AS qtd_transacoes, {sum_sql('valor_brl')} AS total_brl,
+       CAST(coalesce(sum(valor_brl) {_D}, 0) AS DECIMAL(22,2)) AS total_debitos,
+       CAST(coalesce(sum(valor_brl) {_R}, 0) AS DECIMAL(22,2)) AS total_estornos,
+       {mean2_sql('sum(valor_brl)', 'count(*)')} AS ticket_medio
+FROM fatos GROUP BY ALL"""
+
+SPEND_BY_HOLDER_MONTH_SQL = f"""
+SELECT {_Y} AS ano, {_M} AS mes, any_value({_NAME_OF_MONTH}) AS nome_mes, nome_titular, final_cartao,
+       count(*) AS qtd_transacoes, {sum_sql('valor_brl')} AS total_brl
+FROM fatos GROUP BY 1, 2, 4, 5"""
+
+TOP_CATEGORIES_SQL = f"""
+SELECT nome_categoria, qtd_transacoes, total_brl,
+       {pct2_sql(cents_sql('total_brl'), cents_sql('sum(total_brl) OVER ()'))} AS pct_total
+FROM (SELECT nome_categoria, count(*) AS qtd_transacoes, {sum_sql('valor_brl')} AS total_brl
+      FROM fatos WHERE valor_brl > 0 GROUP BY 1)
+ORDER BY total_brl DESC, nome_categoria LIMIT 10"""
+
+MONTHLY_SPEND_SQL = f"""
+SELECT {_Y} AS ano, {_M} AS mes, any_value({_NAME_OF_MONTH}) AS nome_mes, count(*) AS qtd_transacoes,
+       {sum_sql('valor_brl')} AS total_brl,
+       CAST(coalesce(sum(valor_brl) {_D}, 0) AS DECIMAL(22,2)) AS debitos,
+       CAST(coalesce(sum(valor_brl) {_R}, 0) AS DECIMAL(22,2)) AS estornos_creditos
+FROM fatos GROUP BY 1, 2"""
+
+QUARTERLY_SPEND_SQL = f"""
+SELECT {_Y} AS ano, CAST(quarter(data) AS SMALLINT) AS trimestre, count(*) AS qtd_transacoes,
+       {sum_sql('valor_brl')} AS total_brl,
+       CAST(coalesce(sum(valor_brl) {_D}, 0) AS DECIMAL(22,2)) AS debitos,
+       CAST(coalesce(sum(valor_brl) {_R}, 0) AS DECIMAL(22,2)) AS estornos_creditos
+FROM fatos GROUP BY 1, 2"""
+
+HOLDER_COMPARISON_SQL = f"""
+SELECT nome_titular, final_cartao, count(*) AS qtd_transacoes,
+       {mean2_sql('sum(valor_brl)', 'count(*)')} AS ticket_medio,
+       max(valor_brl) AS maior_transacao, min(valor_brl) AS menor_transacao_positiva,
+       {sum_sql('valor_brl')} AS total_gasto,
+       count(DISTINCT (year(data), month(data))) AS meses_com_gasto
+FROM fatos WHERE valor_brl > 0 GROUP BY 1, 2"""
+
+TOP_MERCHANTS_SQL = f"""
+SELECT nome_estabelecimento, count(*) AS qtd_transacoes, {sum_sql('valor_brl')} AS total_brl,
+       {mean2_sql('sum(valor_brl)', 'count(*)')} AS ticket_medio
+FROM fatos WHERE valor_brl > 0 GROUP BY 1 ORDER BY total_brl DESC, nome_estabelecimento LIMIT 15"""
+
+_TYPE = "CASE WHEN total_parcelas IS NULL OR total_parcelas = 1 THEN 'À Vista' ELSE 'Parcelado' END"
+
+PAYMENT_TYPE_SUMMARY_SQL = f"""
+SELECT {_TYPE} AS tipo_pagamento, count(*) AS qtd_transacoes, {sum_sql('valor_brl')} AS total_brl,
+       {mean2_sql('sum(valor_brl)', 'count(*)')} AS ticket_medio
+FROM fatos WHERE valor_brl > 0 GROUP BY 1"""
+
+INSTALLMENT_DISTRIBUTION_SQL = f"""
+SELECT total_parcelas, count(*) AS qtd_transacoes, {sum_sql('valor_brl')} AS total_brl
+FROM fatos WHERE valor_brl > 0 AND total_parcelas IS NOT NULL GROUP BY 1"""
+
+SPEND_BY_WEEKDAY_SQL = f"""
+SELECT CAST(isodow(data) - 1 AS SMALLINT) AS dia_semana_num, any_value({_NAME_OF_WEEKDAY}) AS dia_semana_nome,
+       count(*) AS qtd_transacoes, {sum_sql('valor_brl')} AS total_brl,
+       {mean2_sql('sum(valor_brl)', 'count(*)')} AS ticket_medio
+FROM fatos WHERE valor_brl > 0 GROUP BY 1"""
+
+WEEKEND_SPEND_SPLIT_SQL = f"""
+SELECT isodow(data) >= 6 AS fim_de_semana, count(*) AS qtd_transacoes, {sum_sql('valor_brl')} AS total_gasto,
+       {mean2_sql('sum(valor_brl)', 'count(*)')} AS ticket_medio
+FROM fatos WHERE valor_brl > 0 GROUP BY 1"""
+
+REFUND_DETAIL_SQL = """
+SELECT nome_titular, nome_categoria, nome_estabelecimento, data, valor_brl AS valor_estorno, arquivo_origem
+FROM fatos WHERE valor_brl < 0"""
+
+REFUNDS_BY_HOLDER_SQL = f"""
+SELECT nome_titular, count(*) AS qtd_estornos, {sum_sql('valor_brl')} AS total_estornado
+FROM fatos WHERE valor_brl < 0 GROUP BY 1"""
+
+REFUNDS_BY_HOLDER_CATEGORY_SQL = f"""
+SELECT nome_titular, nome_categoria, count(*) AS qtd_estornos, {sum_sql('valor_brl')} AS total_estornado
+FROM fatos WHERE valor_brl < 0 GROUP BY 1, 2"""
+
+FOREIGN_TRANSACTIONS_SQL = f"""
+SELECT data, nome_titular, nome_estabelecimento, valor_usd, cotacao, valor_brl,
+       {round_div_sql(cents_sql('valor_brl'), cents_sql('valor_usd'), 10000, 4)} AS cotacao_efetiva
+FROM fatos WHERE valor_usd > 0"""
+
+FOREIGN_RATE_BY_MONTH_SQL = f"""
+SELECT {_Y} AS ano, {_M} AS mes, count(*) AS qtd_transacoes,
+       CAST(sum(valor_usd) AS DECIMAL(20,2)) AS total_usd, {sum_sql('valor_brl')} AS total_brl,
+       {round_div_sql(cents_sql('sum(valor_brl)'), cents_sql('sum(valor_usd)'), 10000, 4)} AS taxa_efetiva
+FROM fatos WHERE valor_usd > 0 GROUP BY 1, 2"""
+
+FOREIGN_SPEND_BY_HOLDER_MONTH_SQL = f"""
+SELECT nome_titular, final_cartao, {_Y} AS ano, {_M} AS mes, count(*) AS qtd_transacoes,
+       CAST(sum(valor_usd) AS DECIMAL(20,2)) AS total_usd, {sum_sql('valor_brl')} AS total_brl
+FROM fatos WHERE valor_usd > 0 GROUP BY 1, 2, 3, 4"""
+
+STATEMENT_TOTALS_BY_FILE_SQL = f"""
+SELECT arquivo_origem, count(*) AS qtd_lancamentos,
+       CAST(coalesce(sum(valor_brl) {_D}, 0) AS DECIMAL(22,2)) AS total_debitos,
+       CAST(coalesce(sum(valor_brl) {_R}, 0) AS DECIMAL(22,2)) AS total_estornos,
+       {sum_sql('valor_brl')} AS total_fatura
+FROM fatos GROUP BY 1"""

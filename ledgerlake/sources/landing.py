@@ -66,3 +66,16 @@ def file_delivery_audit(lines: DataFrame) -> DataFrame:
         F.max_by("linhas", "recebido_em").alias("linhas_ultima"),
         F.sum("repetidas").cast("bigint").alias("linhas_repetidas"),
     ).withColumn("carregado", is_statement_file("arquivo_origem"))
+
+
+# DuckDB reference SQL (see ``modeling.reference_sql``).
+CURRENT_STATEMENT_LINES_SQL = "SELECT * FROM linhas_atuais"
+
+FILE_DELIVERY_AUDIT_SQL = """
+SELECT arquivo_origem, count(DISTINCT recebido_em) AS entregas, min(recebido_em) AS primeira_entrega,
+       max(recebido_em) AS ultima_entrega,
+       count(DISTINCT num_linha) FILTER (WHERE recebido_em = ultima) AS linhas_ultima,
+       count(*) - count(DISTINCT (num_linha, recebido_em)) AS linhas_repetidas,
+       arquivo_origem LIKE 'Fatura\\_%.csv' ESCAPE '\\' AS carregado
+FROM (SELECT *, max(recebido_em) OVER (PARTITION BY arquivo_origem) AS ultima FROM fatura_linhas)
+GROUP BY arquivo_origem"""
