@@ -253,3 +253,12 @@ INSERT_NEW_CARDS_SQL = _insert_if_absent_sql(
 INSERT_NEW_MERCHANTS_SQL = _insert_if_absent_sql(
     "estabelecimento_cadastro", "id_estabelecimento", ["nome_estabelecimento"], ["nome_estabelecimento"]
 )
+
+BUILD_FACT_TRANSACTIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY f.arquivo_origem, f.num_linha) AS BIGINT) AS id_transacao, f.id_data,
+       t.id_titular, c.id_categoria, e.id_estabelecimento, f.valor_brl, f.valor_usd, f.cotacao, f.parcela_texto,
+       f.num_parcela, f.total_parcelas, f.arquivo_origem
+FROM fatos f
+JOIN ({BUILD_DIM_HOLDER_SQL}) t USING (nome_titular, final_cartao)
+JOIN ({BUILD_DIM_CATEGORY_SQL}) c USING (nome_categoria)
+JOIN ({BUILD_DIM_MERCHANT_SQL}) e USING (nome_estabelecimento)"""
