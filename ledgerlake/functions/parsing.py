@@ -30,13 +30,17 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 PARSE_DECIMAL = "decimal(38,18)"
 
 
-def parse_purchase_date(c: Column | str) -> Column:
-    """Day/month/year text to a date; anything else, impossible dates included, to null."""
-    t = clean_text(c)
+def parse_purchase_date(c: Column | str, stripped: bool = False) -> Column:
+    """Day/month/year text to a date; anything else, impossible dates included, to null.
+
+    ``stripped`` says the text is already null-free and stripped, as in a
+    cleaning job that strips every field once before parsing.
+    """
+    t = as_col(c) if stripped else clean_text(c)
     return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "d/M/yyyy"))
 
 
-def parse_amount_exact(c: Column | str) -> Column:
+def parse_amount_exact(c: Column | str, stripped: bool = False) -> Column:
     """Amount text to an unrounded decimal, or null when unreadable or zero.
 
     A comma makes the text Brazilian: dots are thousands separators and the
@@ -44,14 +48,14 @@ def parse_amount_exact(c: Column | str) -> Column:
     exponent allowed. Zero is tested before any rounding, so ``0.004`` is
     kept here and becomes 0.00 only when rounded to two places.
     """
-    normalized = normalize_amount_text(c)
+    normalized = normalize_amount_text(c, stripped)
     parsed = F.when(normalized.rlike(NUMBER_PATTERN), normalized.try_cast(PARSE_DECIMAL))
     return F.nullif(parsed, F.lit(0).cast(PARSE_DECIMAL))
 
 
-def normalize_amount_text(c: Column | str) -> Column:
+def normalize_amount_text(c: Column | str, stripped: bool = False) -> Column:
     """Stripped amount text in plain notation: with a comma, dots dropped and the comma made the point."""
-    t = clean_text(c)
+    t = as_col(c) if stripped else clean_text(c)
     return F.when(t.contains(","), F.translate(t, ",.", ".")).otherwise(t)
 
 
@@ -73,14 +77,14 @@ def amount_is_unreadable(c: Column | str) -> Column:
     return (~t.isin("", "-")) & ~readable
 
 
-def installment_text(c: Column | str) -> Column:
+def installment_text(c: Column | str, stripped: bool = False) -> Column:
     """Stripped marker, with every single-payment spelling normalized."""
-    t = clean_text(c)
+    t = as_col(c) if stripped else clean_text(c)
     return F.when(F.lower(t).isin(*SINGLE_PAYMENT_MARKERS), F.lit(SINGLE_PAYMENT)).otherwise(t)
 
 
-def _installment_part(c: Column | str, group: int) -> Column:
-    t = clean_text(c)
+def _installment_part(c: Column | str, group: int, stripped: bool) -> Column:
+    t = as_col(c) if stripped else clean_text(c)
     number = F.regexp_extract(t, INSTALLMENT_PATTERN, group).try_cast("decimal(38,0)")
     return (
         F.when(F.lower(t).isin(*SINGLE_PAYMENT_MARKERS), F.lit(1).cast("decimal(38,0)"))
@@ -88,32 +92,32 @@ def _installment_part(c: Column | str, group: int) -> Column:
     )
 
 
-def installment_number(c: Column | str) -> Column:
+def installment_number(c: Column | str, stripped: bool = False) -> Column:
     """k of a ``k/n`` marker, 1 for a single payment, else null (unbounded width)."""
-    return _installment_part(c, 1)
+    return _installment_part(c, 1, stripped)
 
 
-def installment_total(c: Column | str) -> Column:
+def installment_total(c: Column | str, stripped: bool = False) -> Column:
     """n of a ``k/n`` marker, 1 for a single payment, else null (unbounded width)."""
-    return _installment_part(c, 2)
+    return _installment_part(c, 2, stripped)
 
 
-def normalize_card_suffix(c: Column | str) -> Column:
+def normalize_card_suffix(c: Column | str, stripped: bool = False) -> Column:
     """Zero-pad to four characters and keep the first four.
 
     A leading sign stays in front and the rest is padded to three, so ``-``
     becomes ``-000`` and ``98765`` becomes ``9876``.
     """
-    t = clean_text(c)
+    t = as_col(c) if stripped else clean_text(c)
     signed = t.startswith("+") | t.startswith("-")
     return F.when(
         signed, F.concat(F.substring(t, 1, 1), F.lpad(F.substring(t, 2, 1 << 30), 3, "0"))
     ).otherwise(F.lpad(t, 4, "0"))
 
 
-def default_category(c: Column | str) -> Column:
+def default_category(c: Column | str, stripped: bool = False) -> Column:
     """Stripped category; blank or '-' becomes the uncategorized label."""
-    t = clean_text(c)
+    t = as_col(c) if stripped else clean_text(c)
     return F.when(t.isin("", "-"), F.lit(UNCATEGORIZED)).otherwise(t)
 
 

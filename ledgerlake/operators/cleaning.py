@@ -13,6 +13,11 @@ from ledgerlake.functions import parsing as P
 from ledgerlake.functions.text import clean_text
 from ledgerlake.schemas import BRL_TYPE, RATE_TYPE, USD_TYPE
 
+_TEXT_FIELDS = (
+    "data_compra", "nome_titular", "final_cartao", "categoria", "descricao", "parcela",
+    "valor_usd_raw", "cotacao_raw", "valor_brl_raw",
+)
+
 
 def clean_columns_wide(lines: DataFrame, line_column: str = "num_linha", extra: list[str] = ()) -> DataFrame:
     """Typed columns of every line, dates not yet filtered, numbers not yet narrowed.
@@ -22,20 +27,31 @@ def clean_columns_wide(lines: DataFrame, line_column: str = "num_linha", extra:
     see values that would not fit the warehouse columns. ``extra`` columns
     are passed through unchanged.
     """
-    return lines.select(
-        P.parse_purchase_date("data_compra").alias("data_compra"),
-        clean_text("nome_titular").alias("nome_titular"),
-        P.normalize_card_suffix("final_cartao").alias("final_cartao"),
-        P.default_category("categoria").alias("categoria"),
-        clean_text("descricao").alias("descricao"),
-        P.installment_text("parcela").alias("parcela_texto"),
-        P.installment_number("parcela").alias("num_parcela"),
-        P.installment_total("parcela").alias("total_parcelas"),
-        F.round(P.parse_amount_exact("valor_usd_raw"), 2).alias("valor_usd"),
-        F.round(P.parse_amount_exact("cotacao_raw"), 4).alias("cotacao"),
-        F.round(
-            F.coalesce(P.parse_amount_exact("valor_brl_raw"), F.lit(0).cast(P.PARSE_DECIMAL)), 2
-        ).alias("valor_brl"),
+    # Strip every text field once; the parsers below read the stripped text.
+    # The two projections stay separate because the stripping is not cheap to repeat.
+    stripped = lines.select(
+        *[clean_text(c).alias(f"_t_{c}") for c in _TEXT_FIELDS],
+        F.col("arquivo_origem"),
+        F.col(line_column),
+        *[F.col(c) for c in extra],
+    )
+
+    def t(name: str):
+        return F.col(f"_t_{name}")
+
+    zero = F.lit(0).cast(P.PARSE_DECIMAL)
+    return stripped.select(
+        P.parse_purchase_date(t("data_compra"), stripped=True).alias("data_compra"),
+        t("nome_titular").alias("nome_titular"),
+        P.normalize_card_suffix(t("final_cartao"), stripped=True).alias("final_cartao"),
+        P.default_category(t("categoria"), stripped=True).alias("categoria"),
+        t("descricao").alias("descricao"),
+        P.installment_text(t("parcela"), stripped=True).alias("parcela_texto"),
+        P.installment_number(t("parcela"), stripped=True).alias("num_parcela"),
+        P.installment_total(t("parcela"), stripped=True).alias("total_parcelas"),
+        F.round(P.parse_amount_exact(t("valor_usd_raw"), stripped=True), 2).alias("valor_usd"),
+        F.round(P.parse_amount_exact(t("cotacao_raw"), stripped=True), 4).alias("cotacao"),
+        F.round(F.coalesce(P.parse_amount_exact(t("valor_brl_raw"), stripped=True), zero), 2).alias("valor_brl"),
         F.col("arquivo_origem"),
         F.col(line_column),
         *[F.col(c) for c in extra],

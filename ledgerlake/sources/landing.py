@@ -36,13 +36,14 @@ def current_statement_lines(lines: DataFrame) -> DataFrame:
     Plan: the per-file maximum is a small aggregate (one row per file); the
     semi-join on (file, landing time) is planned by adaptive execution, which
     broadcasts it when it is small and otherwise splits skewed partitions of
-    a very large file. The final de-duplication shuffles on the line key,
-    which has no hot values.
+    a very large file. Rows landed twice are copies, equal in every column,
+    so the de-duplication is a ``distinct``: a hash aggregate combined
+    map-side, shuffling on whole rows, which have no hot values.
     """
     statement = lines.where(is_statement_file("arquivo_origem"))
     latest = latest_deliveries(lines)
     current = statement.join(latest, ["arquivo_origem", "recebido_em"], "left_semi")
-    return current.dropDuplicates(["arquivo_origem", "num_linha"]).select(*lines.columns)
+    return current.select(*lines.columns).distinct()
 
 
 def file_delivery_audit(lines: DataFrame) -> DataFrame:
