@@ -49,10 +49,20 @@ def parse_amount_exact(c: Column | str, stripped: bool = False) -> Column:
     kept here and becomes 0.00 only when rounded to two places.
     """
     normalized = normalize_amount_text(c, stripped)
-    parsed = F.when(normalized.rlike(NUMBER_PATTERN), normalized.try_cast(PARSE_DECIMAL))
+    parsed = F.when(_ascii_only(normalized), normalized.try_cast(PARSE_DECIMAL))
     return F.nullif(parsed, F.lit(0).cast(PARSE_DECIMAL))
 
 
+def _ascii_only(t: Column) -> Column:
+    """True for text of ASCII characters only.
+
+    Spark's decimal cast accepts exactly the plain number notation
+    (``NUMBER_PATTERN``) on stripped ASCII text, but also digits of other
+    scripts; this cheap test keeps those out without a regular expression.
+    """
+    return F.length(t) == F.octet_length(t)
+
+
 def normalize_amount_text(c: Column | str, stripped: bool = False) -> Column:
     """Stripped amount text in plain notation: with a comma, dots dropped and the comma made the point."""
     t = as_col(c) if stripped else clean_text(c)
@@ -73,7 +83,7 @@ def amount_is_unreadable(c: Column | str) -> Column:
     """True for non-empty text other than '-' that does not read as a number."""
     t = clean_text(c)
     normalized = normalize_amount_text(c)
-    readable = normalized.rlike(NUMBER_PATTERN) & normalized.try_cast(PARSE_DECIMAL).isNotNull()
+    readable = _ascii_only(normalized) & normalized.try_cast(PARSE_DECIMAL).isNotNull()
     return (~t.isin("", "-")) & ~readable
 
 

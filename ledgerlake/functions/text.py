@@ -17,7 +17,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as one string, for character-set trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def as_col(c: Column | str) -> Column:
@@ -32,11 +37,11 @@ def empty_if_null(c: Column | str) -> Column:
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (tabs, no-break spaces included).
 
-    Spark's ``trim`` only removes the ASCII space, so a regular expression
-    with the full whitespace class is used instead. Case and inner spaces are
-    kept.
+    Spark's one-argument ``trim`` only removes the ASCII space, so the full
+    whitespace set is given to ``btrim``, which trims characters of a set
+    without a regular expression. Case and inner spaces are kept.
     """
-    return F.regexp_replace(as_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(as_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
