@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import approx, categories, cleaning, constraints, keys, modeling, selections
-from ledgerlake.plans import analysis, dashboard, merchants, reports, warehouse
+from ledgerlake.plans import analysis, dashboard, forecast, merchants, reports, warehouse
 from ledgerlake.sources import landing, tables
 from ledgerlake.sources.csv_files import scan_statement_texts
 
@@ -351,5 +351,14 @@ def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
     return categories.predict_missing_category(clean_lines(spark, folder))
 
 
+def monthly_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.monthly_spend_forecast(facts(spark, folder))
+
+
+def warehouse_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    built, _ = warehouse.build_warehouse(current_lines(spark, folder))
+    return warehouse.key_violations(built)
+
+
 def merchant_name_groups(spark: SparkSession, folder: str) -> DataFrame:
     return merchants.merchant_name_groups(facts(spark, folder), tables.merchant_registry(spark, folder))
