@@ -68,6 +68,30 @@ def build_dim_merchant(facts: DataFrame) -> DataFrame:
     return dim.select(F.col("id_estabelecimento").cast("int"), *MERCHANT_KEY)
 
 
+def dimensions_from_numbered_facts(numbered_facts: DataFrame) -> dict[str, DataFrame]:
+    """The card, category and merchant dimensions, numbered by each key's first fact.
+
+    Facts already carry ``id_transacao`` in line order, so a key's first
+    appearance is the smallest id among its facts: a hash aggregate on a
+    bigint, combined map-side, instead of ordering by (file, line) again.
+    """
+    out = {}
+    for name, keys, id_col in (
+        ("dim_titular", HOLDER_KEY, "id_titular"),
+        ("dim_categoria", CATEGORY_KEY, "id_categoria"),
+        ("dim_estabelecimento", MERCHANT_KEY, "id_estabelecimento"),
+    ):
+        firsts = numbered_facts.groupBy(*keys).agg(F.min("id_transacao").alias("_first"))
+        out[name] = (id_col, keys, firsts)
+    return out
+
+
+def number_dimension(firsts: DataFrame, id_col: str, keys: list[str]) -> DataFrame:
+    """Number a dimension's keys 1..n by their first fact id."""
+    numbered = dense_number(firsts, [F.col("_first")], id_col)
+    return numbered.select(F.col(id_col).cast("int"), *keys)
+
+
 def number_facts(facts: DataFrame) -> DataFrame:
     """Facts with ``id_transacao`` = 1..n in (file name, line number) order."""
     return dense_number(facts, [F.col(c) for c in LINE_ORDER], "id_transacao")
