@@ -11,6 +11,7 @@ has to be re-run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +24,12 @@ def dense_number(df: DataFrame, order: list[Column | str], id_col: str, offset:
     """Add ``id_col`` = offset + 1..n following ``order``, which must be a total order."""
     checkpoint_dir(df.sparkSession)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
+    positioned = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))
-    ).checkpoint(eager=True)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # Persisted first, so writing the checkpoint reads the computed rows instead of sorting again.
+    tagged = positioned.checkpoint(eager=True)
+    positioned.unpersist()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
