@@ -49,8 +49,10 @@ def parse_amount_exact(c: Column | str, stripped: bool = False) -> Column:
     kept here and becomes 0.00 only when rounded to two places.
     """
     normalized = normalize_amount_text(c, stripped)
-    parsed = F.when(_ascii_only(normalized), normalized.try_cast(PARSE_DECIMAL))
-    return F.nullif(parsed, F.lit(0).cast(PARSE_DECIMAL))
+    # Zero is judged on the double value: a tiny amount such as 1e-26 is not
+    # zero, though the 18-place parse would round it to zero.
+    is_zero = normalized.try_cast("double") == F.lit(0.0)
+    return F.when(_ascii_only(normalized) & ~F.coalesce(is_zero, F.lit(False)), normalized.try_cast(PARSE_DECIMAL))
 
 
 def _ascii_only(t: Column) -> Column:

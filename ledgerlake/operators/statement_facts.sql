@@ -54,9 +54,9 @@ linhas_limpas AS (
         CAST(CASE WHEN lower(parc) IN ('única', 'unica', '') THEN 1
                   WHEN regexp_full_match(parc, '[0-9]+/[0-9]+') THEN CAST(split_part(parc, '/', 2) AS HUGEINT)
              END AS SMALLINT) AS total_parcelas,
-        CAST(nullif(CASE WHEN regexp_full_match(usd_n, '{num}') THEN try_cast(usd_n AS DECIMAL(38,18)) END, 0) AS DECIMAL(10,2)) AS valor_usd,
-        CAST(nullif(CASE WHEN regexp_full_match(cot_n, '{num}') THEN try_cast(cot_n AS DECIMAL(38,18)) END, 0) AS DECIMAL(8,4)) AS cotacao,
-        CAST(coalesce(nullif(CASE WHEN regexp_full_match(brl_n, '{num}') THEN try_cast(brl_n AS DECIMAL(38,18)) END, 0), 0) AS DECIMAL(12,2)) AS valor_brl,
+        CAST(CASE WHEN regexp_full_match(usd_n, '{num}') AND try_cast(usd_n AS DOUBLE) <> 0 THEN try_cast(usd_n AS DECIMAL(38,18)) END AS DECIMAL(10,2)) AS valor_usd,
+        CAST(CASE WHEN regexp_full_match(cot_n, '{num}') AND try_cast(cot_n AS DOUBLE) <> 0 THEN try_cast(cot_n AS DECIMAL(38,18)) END AS DECIMAL(8,4)) AS cotacao,
+        CAST(coalesce(CASE WHEN regexp_full_match(brl_n, '{num}') AND try_cast(brl_n AS DOUBLE) <> 0 THEN try_cast(brl_n AS DECIMAL(38,18)) END, 0) AS DECIMAL(12,2)) AS valor_brl,
         arquivo_origem,
         num_linha,
         data_texto,
