@@ -73,3 +73,18 @@ def test_load_from_csv_folder(spark, tmp_path):
     loaded = load_statement_folder(spark, str(folder), root).collect()
     assert [(r["nome_estabelecimento"], r["valor_brl"]) for r in loaded] == [("LOJA A", Decimal("10.50"))]
     assert os.path.isdir(os.path.join(root, "_commits"))
+
+
+def test_date_bounds_reach_the_fact_scan(spark, small_folder, tmp_path):
+    from ledgerlake.plans.warehouse import load_statement_warehouse
+    from ledgerlake.sources.tables import landed_lines
+
+    root = str(tmp_path / "wh")
+    load_statement_warehouse(landed_lines(spark, small_folder), root)
+    warehouse = Warehouse.read(spark, root)
+    first, last = datetime.date(2025, 5, 1), datetime.date(2025, 6, 30)
+    bounded = warehouse.fact_rows(first, last)
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id_data,20250501)" in plan and "LessThanOrEqual(id_data,20250630)" in plan
+    everything = warehouse.fact_rows().where(F.col("data").between(first, last))
+    assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, everything.collect()))
