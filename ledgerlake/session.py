@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins from
@@ -33,7 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, taken from the session.
 
     Jobs that cut lineage write there. The folder must be on storage every
-    executor reaches (``spark.checkpoint.dir``).
+    executor reaches (``spark.checkpoint.dir``); only a local session, whose
+    executors all run on this machine, gets a folder of its own when none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +46,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        # A local session runs every task on this machine, so a folder here is
+        # storage all its executors share.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir to a folder on shared storage."
     )
