@@ -44,11 +44,16 @@ def dense_number(df: DataFrame, order: list[Column | str], id_col: str, offset:
 def first_appearance(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Distinct ``keys`` with the smallest ``order`` tuple among their rows.
 
-    Combined map-side, so a key held by a third of all rows still sends only
-    one partial row per task to the shuffle.
+    The last order column is reduced first with a hash aggregate (a minimum of
+    a number per key and leading order values); the tuple minimum, which Spark
+    can only aggregate by sorting, then runs on those far fewer rows. Both
+    steps combine map-side, so a key held by a third of all rows still sends
+    only one partial row per task to each shuffle.
     """
+    *leading, last = order
+    reduced = rows.groupBy(*keys, *leading).agg(F.min(last).alias(last))
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    return rows.groupBy(*keys).agg(first)
+    return reduced.groupBy(*keys).agg(first)
 
 
 def number_by_first_appearance(
