@@ -12,8 +12,8 @@ from ledgerlake.functions import calendar as C
 
 # HyperLogLog register count exponent: 2^14 registers, about 0.8% standard error.
 HLL_LG_K = 14
-# Quantile sketch accuracy: rank error at most n / 10000.
-QUANTILE_ACCURACY = 10000
+# Quantile sketch accuracy: rank error at most n / 1000, a tenth of a percent.
+QUANTILE_ACCURACY = 1000
 
 
 def approx_distinct_cards_by_month(facts: DataFrame) -> DataFrame:
