@@ -88,3 +88,20 @@ def test_date_bounds_reach_the_fact_scan(spark, small_folder, tmp_path):
     assert "GreaterThanOrEqual(id_data,20250501)" in plan and "LessThanOrEqual(id_data,20250630)" in plan
     everything = warehouse.fact_rows().where(F.col("data").between(first, last))
     assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, everything.collect()))
+
+
+def test_reports_without_dimension_joins_agree(spark, small_folder, tmp_path):
+    from ledgerlake.plans import reports
+    from ledgerlake.plans.warehouse import load_statement_warehouse
+    from ledgerlake.sources.tables import landed_lines
+
+    root = str(tmp_path / "wh")
+    load_statement_warehouse(landed_lines(spark, small_folder), root)
+    warehouse = Warehouse.read(spark, root)
+    bare = warehouse.fact_rows(dimensions=())
+    assert "BroadcastHashJoin" not in bare._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in bare._jdf.queryExecution().executedPlan().toString()
+    full = warehouse.fact_rows()
+    for report in (reports.monthly_spend, reports.payment_type_summary, reports.installment_distribution):
+        assert report(bare).collect() == report(full).collect()
+    assert dashboard.kpi_summary(bare).collect() == dashboard.kpi_summary(full).collect()
