@@ -104,10 +104,13 @@ def build_dim_merchant(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table: one row per clean line with dimension ids, amounts and installments."""
-    f = facts(spark, folder)
+    numbered = modeling.number_facts(facts(spark, folder))
+    pending = modeling.dimensions_from_numbered_facts(numbered)
+    dims = warehouse.run_concurrently({
+        name: (lambda spec=spec: modeling.number_dimension(spec[2], spec[0], spec[1])) for name, spec in pending.items()
+    })
     return modeling.build_fact_transactions(
-        modeling.number_facts(f), modeling.build_dim_holder(f), modeling.build_dim_category(f),
-        modeling.build_dim_merchant(f),
+        numbered, dims["dim_titular"], dims["dim_categoria"], dims["dim_estabelecimento"]
     )
 
 
