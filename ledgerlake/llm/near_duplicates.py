@@ -116,12 +116,14 @@ def candidate_edges(members: DataFrame) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
-def confirmed(edges: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets of the documents named in ``ids``."""
+    asked = docs.join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return materialise(asked.mapInArrow(_full_sets(size), "doc_id long, shingles array<long>"))
+
+
+def confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The edges (``a``, ``b``) whose full shingle sets reach the similarity."""
-    asked = edges.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialise(
-        docs.join(asked, "doc_id", "left_semi").mapInArrow(_full_sets(size), "doc_id long, shingles array<long>")
-    ).dropDuplicates(["doc_id"])
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     both = edges.join(second, "b").join(first, "a")
@@ -173,9 +175,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("first_id")
     )
     bands = profiles.select("doc_id", "bands").join(nodes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    members = materialise(bands.select("doc_id", F.explode("bands").alias("key")).distinct())
+    members = bands.select("doc_id", F.explode("bands").alias("key")).distinct()
+    met = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = materialise(members.join(met, "key", "left_semi"))
+    # Whoever shares a bucket may be compared, now or in a later round: one reading of the texts serves all.
+    sets = full_sets(docs, members.select("doc_id"), size)
     edges = materialise(candidate_edges(members))
-    links = materialise(confirmed(edges, docs, size, percent))
+    links = materialise(confirmed(edges, sets, percent))
     # Two large groups can share buckets: members outside the groups found so
     # far form new stars among themselves as long as that brings new links.
     while True:
@@ -185,7 +191,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         crowded = rest.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED_BUCKET).select("key")
         more = candidate_edges(rest.join(crowded, "key", "left_semi")).join(edges, ["a", "b"], "left_anti")
         more = materialise(more)
-        new = materialise(confirmed(more, docs, size, percent)) if not more.isEmpty() else more
+        new = materialise(confirmed(more, sets, percent)) if not more.isEmpty() else more
         if new.isEmpty():
             break
         edges, links = edges.union(more), links.union(new)
