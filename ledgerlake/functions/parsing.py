@@ -85,8 +85,7 @@ def amount_is_unreadable(c: Column | str) -> Column:
     """True for non-empty text other than '-' that does not read as a number."""
     t = clean_text(c)
     normalized = normalize_amount_text(c)
-    readable = _ascii_only(normalized) & normalized.try_cast(PARSE_DECIMAL).isNotNull()
-    return (~t.isin("", "-")) & ~readable
+    return (~t.isin("", "-")) & ~normalized.rlike(NUMBER_PATTERN)
 
 
 def installment_text(c: Column | str, stripped: bool = False) -> Column:
@@ -135,7 +134,7 @@ def default_category(c: Column | str, stripped: bool = False) -> Column:
 
 def is_statement_file(c: Column | str) -> Column:
     """True when the file name matches ``Fatura_*.csv`` (case-sensitive)."""
-    return as_col(c).rlike(r"(?s)^Fatura_.*\.csv$")
+    return as_col(c).startswith("Fatura_") & as_col(c).endswith(".csv")
 
 
 def statement_closing_date(c: Column | str) -> Column:

@@ -20,19 +20,19 @@ from ledgerlake.sources import landing, tables
 from ledgerlake.sources.csv_files import scan_statement_texts
 
 
-def current_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Current statement lines of the folder's landing table."""
-    return landing.current_statement_lines(tables.landed_lines(spark, folder))
+def current_lines(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Current statement lines of the folder's landing table, reading only ``fields`` if any are named."""
+    return landing.current_statement_lines(tables.landed_lines(spark, folder), fields)
 
 
-def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean statement lines of the folder's landing table."""
-    return cleaning.clean_statement_lines(current_lines(spark, folder))
+def clean_lines(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Clean statement lines; ``fields`` are the landed fields needed besides the purchase date (default: all)."""
+    return cleaning.clean_statement_lines(current_lines(spark, folder, *(("data_compra", *fields) if fields else ())))
 
 
-def facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Statement facts with natural keys, from the folder's landing table."""
-    return modeling.statement_facts(clean_lines(spark, folder))
+def facts(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Statement facts with natural keys; ``fields`` are the landed fields that the caller's report depends on."""
+    return modeling.statement_facts(clean_lines(spark, folder, *fields))
 
 
 # Landing area and cleaning
@@ -54,17 +54,17 @@ def file_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_date_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Current lines dropped because their purchase date cannot be read."""
-    return cleaning.invalid_date_rows(current_lines(spark, folder))
+    return cleaning.invalid_date_rows(current_lines(spark, folder, "data_compra"))
 
 
 def unreadable_amount_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Dated lines whose BRL amount text is not a number and loads as zero."""
-    return cleaning.unreadable_amount_rows(current_lines(spark, folder))
+    return cleaning.unreadable_amount_rows(current_lines(spark, folder, "data_compra", "valor_brl_raw"))
 
 
 def unreadable_installment_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines whose installment marker is neither single payment nor k/n."""
-    return cleaning.unreadable_installment_rows(clean_lines(spark, folder))
+    return cleaning.unreadable_installment_rows(clean_lines(spark, folder, "parcela"))
 
 
 # Loading and modelling
@@ -84,22 +84,22 @@ def table_row_counts(spark: SparkSession, folder: str, warehouse_root: str | Non
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar dimension: one row per observed purchase date, Portuguese names."""
-    return modeling.build_dim_date(facts(spark, folder))
+    return modeling.build_dim_date(facts(spark, folder, "data_compra"))
 
 
 def build_dim_holder(spark: SparkSession, folder: str) -> DataFrame:
     """Card dimension: distinct (holder, suffix) pairs numbered by first appearance."""
-    return modeling.build_dim_holder(facts(spark, folder))
+    return modeling.build_dim_holder(facts(spark, folder, "nome_titular", "final_cartao"))
 
 
 def build_dim_category(spark: SparkSession, folder: str) -> DataFrame:
     """Category dimension: distinct categories numbered by first appearance."""
-    return modeling.build_dim_category(facts(spark, folder))
+    return modeling.build_dim_category(facts(spark, folder, "categoria"))
 
 
 def build_dim_merchant(spark: SparkSession, folder: str) -> DataFrame:
     """Merchant dimension: distinct merchant names numbered by first appearance."""
-    return modeling.build_dim_merchant(facts(spark, folder))
+    return modeling.build_dim_merchant(facts(spark, folder, "descricao"))
 
 
 def build_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ def build_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def insert_new_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Category registry after inserting the unseen clean categories, existing ids kept."""
     return keys.insert_if_absent(
-        tables.category_registry(spark, folder), facts(spark, folder), modeling.CATEGORY_KEY,
+        tables.category_registry(spark, folder), facts(spark, folder, "categoria"), modeling.CATEGORY_KEY,
         "id_categoria", modeling.LINE_ORDER,
     )
 
@@ -125,7 +125,7 @@ def insert_new_categories(spark: SparkSession, folder: str) -> DataFrame:
 def insert_new_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Card registry after inserting the unseen (holder, suffix) pairs, existing ids kept."""
     return keys.insert_if_absent(
-        tables.card_registry(spark, folder), facts(spark, folder), modeling.HOLDER_KEY,
+        tables.card_registry(spark, folder), facts(spark, folder, "nome_titular", "final_cartao"), modeling.HOLDER_KEY,
         "id_titular", modeling.LINE_ORDER,
     )
 
@@ -133,13 +133,12 @@ def insert_new_cards(spark: SparkSession, folder: str) -> DataFrame:
 def insert_new_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Merchant registry after inserting the unseen merchant names, existing ids kept."""
     return keys.insert_if_absent(
-        tables.merchant_registry(spark, folder), facts(spark, folder), modeling.MERCHANT_KEY,
+        tables.merchant_registry(spark, folder), facts(spark, folder, "descricao"), modeling.MERCHANT_KEY,
         "id_estabelecimento", modeling.LINE_ORDER,
     )
 
 
 def _registries(spark: SparkSession, folder: str):
-    """The card, category and merchant registries of the folder."""
     """The card, category and merchant registries of the folder."""
     return (tables.card_registry(spark, folder), tables.category_registry(spark, folder),
             tables.merchant_registry(spark, folder))
@@ -152,7 +151,7 @@ def resolve_facts_against_registries(spark: SparkSession, folder: str) -> DataFr
 
 def unresolved_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines a load against the registries would skip, with the failed lookups."""
-    return modeling.unresolved_fact_rows(facts(spark, folder), *_registries(spark, folder))
+    return modeling.unresolved_fact_rows(facts(spark, folder, "nome_titular", "final_cartao", "categoria", "descricao"), *_registries(spark, folder))
 
 
 def registry_key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,160 +177,160 @@ def warehouse_constraint_violations(spark: SparkSession, folder: str) -> DataFra
 
 def spend_by_holder(spark: SparkSession, folder: str) -> DataFrame:
     """Net spending per card: count, net total, debits, refunds and mean amount."""
-    return reports.spend_by_holder(facts(spark, folder))
+    return reports.spend_by_holder(facts(spark, folder, "nome_titular", "final_cartao", "valor_brl_raw"))
 
 
 def spend_by_holder_month(spark: SparkSession, folder: str) -> DataFrame:
     """Net spending per card and purchase month."""
-    return reports.spend_by_holder_month(facts(spark, folder))
+    return reports.spend_by_holder_month(facts(spark, folder, "nome_titular", "final_cartao", "valor_brl_raw"))
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ten categories with the largest debit totals and their share of all debits."""
-    return reports.top_categories(facts(spark, folder))
+    return reports.top_categories(facts(spark, folder, "categoria", "valor_brl_raw"))
 
 
 def monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly series of count, net total, debits and refunds."""
-    return reports.monthly_spend(facts(spark, folder))
+    return reports.monthly_spend(facts(spark, folder, "valor_brl_raw"))
 
 
 def quarterly_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly series of count, net total, debits and refunds."""
-    return reports.quarterly_spend(facts(spark, folder))
+    return reports.quarterly_spend(facts(spark, folder, "valor_brl_raw"))
 
 
 def holder_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Cards compared on debits: count, mean, largest, smallest, total, active months."""
-    return reports.holder_comparison(facts(spark, folder))
+    return reports.holder_comparison(facts(spark, folder, "nome_titular", "final_cartao", "valor_brl_raw"))
 
 
 def top_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen merchants with the largest debit totals, with count and mean."""
-    return reports.top_merchants(facts(spark, folder))
+    return reports.top_merchants(facts(spark, folder, "descricao", "valor_brl_raw"))
 
 
 def payment_type_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Debits split into single payments and installment purchases."""
-    return reports.payment_type_summary(facts(spark, folder))
+    return reports.payment_type_summary(facts(spark, folder, "parcela", "valor_brl_raw"))
 
 
 def installment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Debit lines per number of installments of the purchase."""
-    return reports.installment_distribution(facts(spark, folder))
+    return reports.installment_distribution(facts(spark, folder, "parcela", "valor_brl_raw"))
 
 
 def spend_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Debits per weekday of purchase, Monday first."""
-    return reports.spend_by_weekday(facts(spark, folder))
+    return reports.spend_by_weekday(facts(spark, folder, "valor_brl_raw"))
 
 
 def weekend_spend_split(spark: SparkSession, folder: str) -> DataFrame:
     """Debits on weekends versus weekdays."""
-    return reports.weekend_spend_split(facts(spark, folder))
+    return reports.weekend_spend_split(facts(spark, folder, "valor_brl_raw"))
 
 
 def refund_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Every refund or credit with holder, category, merchant, date and file; largest first."""
-    return reports.refund_detail(facts(spark, folder))
+    return reports.refund_detail(facts(spark, folder, "nome_titular", "categoria", "descricao", "valor_brl_raw"))
 
 
 def refunds_by_holder(spark: SparkSession, folder: str) -> DataFrame:
     """Refund count and total per holder name."""
-    return reports.refunds_by_holder(facts(spark, folder))
+    return reports.refunds_by_holder(facts(spark, folder, "nome_titular", "valor_brl_raw"))
 
 
 def refunds_by_holder_category(spark: SparkSession, folder: str) -> DataFrame:
     """Refund count and total per holder name and category."""
-    return reports.refunds_by_holder_category(facts(spark, folder))
+    return reports.refunds_by_holder_category(facts(spark, folder, "nome_titular", "categoria", "valor_brl_raw"))
 
 
 def foreign_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """US-dollar purchases with billed and effective rate, newest first."""
-    return reports.foreign_transactions(facts(spark, folder))
+    return reports.foreign_transactions(facts(spark, folder, "nome_titular", "descricao", "valor_usd_raw", "cotacao_raw", "valor_brl_raw"))
 
 
 def foreign_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """US-dollar spending per month with the effective BRL per USD rate."""
-    return reports.foreign_rate_by_month(facts(spark, folder))
+    return reports.foreign_rate_by_month(facts(spark, folder, "valor_usd_raw", "valor_brl_raw"))
 
 
 def foreign_spend_by_holder_month(spark: SparkSession, folder: str) -> DataFrame:
     """US-dollar purchases per card and month."""
-    return reports.foreign_spend_by_holder_month(facts(spark, folder))
+    return reports.foreign_spend_by_holder_month(facts(spark, folder, "nome_titular", "final_cartao", "valor_usd_raw", "valor_brl_raw"))
 
 
 def statement_totals_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Bill summary per statement file."""
-    return reports.statement_totals_by_file(facts(spark, folder))
+    return reports.statement_totals_by_file(facts(spark, folder, "valor_brl_raw"))
 
 
 # Dashboard
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The four dashboard headline measures over all facts."""
-    return dashboard.kpi_summary(facts(spark, folder))
+    return dashboard.kpi_summary(facts(spark, folder, "valor_brl_raw"))
 
 
 def dash_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard line chart: debit total per purchase month."""
-    return dashboard.dash_monthly_spend(facts(spark, folder))
+    return dashboard.dash_monthly_spend(facts(spark, folder, "valor_brl_raw"))
 
 
 def dash_spend_by_holder(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard bar chart: debit total per holder name."""
-    return dashboard.dash_spend_by_holder(facts(spark, folder))
+    return dashboard.dash_spend_by_holder(facts(spark, folder, "nome_titular", "valor_brl_raw"))
 
 
 def dash_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard ranking: ten merchants with the largest debit totals."""
-    return dashboard.dash_top_merchants(facts(spark, folder))
+    return dashboard.dash_top_merchants(facts(spark, folder, "descricao", "valor_brl_raw"))
 
 
 def dash_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard ranking: ten categories with the largest debit totals."""
-    return dashboard.dash_top_categories(facts(spark, folder))
+    return dashboard.dash_top_categories(facts(spark, folder, "categoria", "valor_brl_raw"))
 
 
 def dash_top_categories_by_count(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard ranking: ten most frequent categories among debits."""
-    return dashboard.dash_top_categories(facts(spark, folder), by="count")
+    return dashboard.dash_top_categories(facts(spark, folder, "categoria", "valor_brl_raw"), by="count")
 
 
 def dash_payment_share(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard pie: share of purchases paid at once versus in installments."""
-    return dashboard.dash_payment_share(facts(spark, folder))
+    return dashboard.dash_payment_share(facts(spark, folder, "parcela", "valor_brl_raw"))
 
 
 def dash_weekday_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard bar chart: debit purchases per weekday."""
-    return dashboard.dash_weekday_counts(facts(spark, folder))
+    return dashboard.dash_weekday_counts(facts(spark, folder, "valor_brl_raw"))
 
 
 def dash_monthly_by_holder(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard multi-line chart: debit total per month and holder name."""
-    return dashboard.dash_monthly_by_holder(facts(spark, folder))
+    return dashboard.dash_monthly_by_holder(facts(spark, folder, "nome_titular", "valor_brl_raw"))
 
 
 def dashboard_selection_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The four headline measures for every saved dashboard selection."""
-    return selections.selection_kpis(facts(spark, folder), tables.dashboard_selections(spark, folder))
+    return selections.selection_kpis(facts(spark, folder, "nome_titular", "categoria", "descricao", "parcela", "valor_brl_raw"), tables.dashboard_selections(spark, folder))
 
 
 def dashboard_selection_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly debit totals for every saved dashboard selection."""
-    return selections.selection_monthly(facts(spark, folder), tables.dashboard_selections(spark, folder))
+    return selections.selection_monthly(facts(spark, folder, "nome_titular", "categoria", "descricao", "parcela", "valor_brl_raw"), tables.dashboard_selections(spark, folder))
 
 
 def dashboard_selection_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten merchants by debit total within every saved selection."""
-    return selections.selection_top_merchants(facts(spark, folder), tables.dashboard_selections(spark, folder))
+    return selections.selection_top_merchants(facts(spark, folder, "nome_titular", "categoria", "descricao", "parcela", "valor_brl_raw"), tables.dashboard_selections(spark, folder))
 
 
 def dash_foreign_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """US-dollar purchases passing every saved dashboard selection."""
     return selections.selection_foreign_transactions(
-        facts(spark, folder), tables.dashboard_selections(spark, folder)
+        facts(spark, folder, "nome_titular", "categoria", "descricao", "parcela", "valor_usd_raw", "cotacao_raw", "valor_brl_raw"), tables.dashboard_selections(spark, folder)
     )
 
 
@@ -339,99 +338,99 @@ def dash_foreign_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def holder_monthly_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's monthly debit total against the preceding calendar month."""
-    return analysis.holder_monthly_change(facts(spark, folder))
+    return analysis.holder_monthly_change(facts(spark, folder, "nome_titular", "final_cartao", "valor_brl_raw"))
 
 
 def holder_cumulative_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Running net total per card through its months."""
-    return analysis.holder_cumulative_spend(facts(spark, folder))
+    return analysis.holder_cumulative_spend(facts(spark, folder, "nome_titular", "final_cartao", "valor_brl_raw"))
 
 
 def category_mix_by_holder(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's debits per category and the category's share of the card."""
-    return analysis.category_mix_by_holder(facts(spark, folder))
+    return analysis.category_mix_by_holder(facts(spark, folder, "nome_titular", "final_cartao", "categoria", "valor_brl_raw"))
 
 
 def category_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Debit count and total per category and month."""
-    return analysis.category_monthly_trend(facts(spark, folder))
+    return analysis.category_monthly_trend(facts(spark, folder, "categoria", "valor_brl_raw"))
 
 
 def holder_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     """First and last purchase, active months and count per card."""
-    return analysis.holder_activity_span(facts(spark, folder))
+    return analysis.holder_activity_span(facts(spark, folder, "nome_titular", "final_cartao"))
 
 
 def new_merchants_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants appearing for the first time in each month."""
-    return analysis.new_merchants_by_month(facts(spark, folder))
+    return analysis.new_merchants_by_month(facts(spark, folder, "descricao"))
 
 
 def duplicate_charge_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Identical debits on one card, merchant, day, amount and marker."""
-    return analysis.duplicate_charge_candidates(facts(spark, folder))
+    return analysis.duplicate_charge_candidates(facts(spark, folder, "nome_titular", "final_cartao", "descricao", "parcela", "valor_brl_raw"))
 
 
 def top_purchases_per_holder(spark: SparkSession, folder: str) -> DataFrame:
     """The three largest debits of every card."""
-    return analysis.top_purchases_per_holder(facts(spark, folder))
+    return analysis.top_purchases_per_holder(facts(spark, folder, "nome_titular", "final_cartao", "descricao", "valor_brl_raw"))
 
 
 def top_merchant_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The merchant with the largest debit total in each category."""
-    return analysis.top_merchant_per_category(facts(spark, folder))
+    return analysis.top_merchant_per_category(facts(spark, folder, "categoria", "descricao", "valor_brl_raw"))
 
 
 def refund_rate_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     """Refunded share of debits for merchants with refunds."""
-    return analysis.refund_rate_by_merchant(facts(spark, folder))
+    return analysis.refund_rate_by_merchant(facts(spark, folder, "descricao", "valor_brl_raw"))
 
 
 def spend_by_statement_month(spark: SparkSession, folder: str) -> DataFrame:
     """Spending grouped by the closing date read from the file name."""
-    return analysis.spend_by_statement_month(facts(spark, folder))
+    return analysis.spend_by_statement_month(facts(spark, folder, "valor_brl_raw"))
 
 
 def late_posted_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Single payments billed on a later statement than their purchase date."""
-    return analysis.late_posted_purchases(facts(spark, folder))
+    return analysis.late_posted_purchases(facts(spark, folder, "parcela"))
 
 
 def installment_plans(spark: SparkSession, folder: str) -> DataFrame:
     """Installment purchases reassembled from their monthly lines."""
-    return analysis.installment_plans(facts(spark, folder))
+    return analysis.installment_plans(facts(spark, folder, "nome_titular", "final_cartao", "descricao", "parcela", "valor_brl_raw"))
 
 
 def future_installment_commitments(spark: SparkSession, folder: str) -> DataFrame:
     """Installments still to be billed per card and their value."""
-    return analysis.future_installment_commitments(facts(spark, folder))
+    return analysis.future_installment_commitments(facts(spark, folder, "nome_titular", "final_cartao", "descricao", "parcela", "valor_brl_raw"))
 
 
 # Approximate and learned
 
 def approx_distinct_cards_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active cards per month (HyperLogLog)."""
-    return approx.approx_distinct_cards_by_month(facts(spark, folder))
+    return approx.approx_distinct_cards_by_month(facts(spark, folder, "nome_titular", "final_cartao"))
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of debits per category."""
-    return approx.approx_amount_quantiles_by_category(facts(spark, folder))
+    return approx.approx_amount_quantiles_by_category(facts(spark, folder, "categoria", "valor_brl_raw"))
 
 
 def approx_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants holding at least one percent of all debit lines."""
-    return approx.approx_top_merchants(facts(spark, folder))
+    return approx.approx_top_merchants(facts(spark, folder, "descricao", "valor_brl_raw"))
 
 
 def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested category for merchants whose lines are all uncategorized."""
-    return categories.predict_missing_category(clean_lines(spark, folder))
+    return categories.predict_missing_category(clean_lines(spark, folder, "categoria", "descricao"))
 
 
 def monthly_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-month debit forecast per card from its monthly history."""
-    return forecast.monthly_spend_forecast(facts(spark, folder))
+    return forecast.monthly_spend_forecast(facts(spark, folder, "nome_titular", "final_cartao", "valor_brl_raw"))
 
 
 def warehouse_key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,4 +441,4 @@ def warehouse_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_name_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Merchant name variants grouped under one core name."""
-    return merchants.merchant_name_groups(facts(spark, folder), tables.merchant_registry(spark, folder))
+    return merchants.merchant_name_groups(facts(spark, folder, "descricao"), tables.merchant_registry(spark, folder))

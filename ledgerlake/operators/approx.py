@@ -5,6 +5,7 @@ Sketches are built per task and merged, so no group is ever gathered whole.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +59,8 @@ def approx_top_merchants(facts: DataFrame, share: float = 0.01) -> DataFrame:
     """
     debits = facts.where(F.col("valor_brl") > 0)
     counts = debits.groupBy("nome_estabelecimento").agg(F.count(F.lit(1)).alias("_n"))
-    # The number of debit lines is one scalar, read once.
-    total = debits.agg(F.count(F.lit(1)).alias("_total")).first()["_total"]
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)  # one row per merchant, read for the total and for the cut
+    total = counts.agg(F.sum("_n")).first()[0] or 0
     return counts.where(F.col("_n") >= F.lit(share * 0.75 * total)).select(
         "nome_estabelecimento", F.col("_n").cast("double").alias("qtd_aprox")
     ).orderBy(F.col("qtd_aprox").desc(), "nome_estabelecimento")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +29,13 @@ class CategoryModel:
     fallback: str
 
 
-def merchant_labels(clean_lines: DataFrame) -> DataFrame:
-    """Most frequent real category of every merchant with one (ties by category name)."""
+def merchant_labels(clean_lines: DataFrame, weight: str | None = None) -> DataFrame:
+    """Most frequent real category of every merchant with one (ties by category name).
+
+    ``weight`` names a column that says how many lines a row stands for.
+    """
     counts = clean_lines.where(F.col("categoria") != UNCATEGORIZED).groupBy("descricao", "categoria").agg(
-        F.count(F.lit(1)).alias("_n")
+        F.sum(F.col(weight) if weight else F.lit(1)).alias("_n")
     )
     # A merchant's window holds one row per category it was seen with.
     order = Window.partitionBy("descricao").orderBy(F.col("_n").desc(), F.col("categoria"))
@@ -52,7 +56,7 @@ def uncategorized_merchants(clean_lines: DataFrame) -> DataFrame:
 
 def merchant_words(merchants: DataFrame) -> DataFrame:
     """(nome_estabelecimento, palavra): distinct words of each merchant's core name."""
-    words = F.array_distinct(F.filter(F.split(core_merchant_name("nome_estabelecimento"), " "), lambda w: F.length(w) > 2))
+    words = F.array_distinct(F.filter(F.split(core_merchant_name("nome_estabelecimento"), " "), lambda w: F.length(w) > 0))
     return merchants.select("nome_estabelecimento", F.explode(words).alias("palavra"))
 
 
@@ -96,5 +100,7 @@ def predict_categories(model: CategoryModel, merchants: DataFrame) -> DataFrame:
 
 def predict_missing_category(clean_lines: DataFrame) -> DataFrame:
     """A suggested category for every merchant whose lines are all uncategorized."""
-    model = train_category_model(merchant_labels(clean_lines))
-    return predict_categories(model, uncategorized_merchants(clean_lines)).orderBy("nome_estabelecimento")
+    seen = clean_lines.groupBy("descricao", "categoria").agg(F.count(F.lit(1)).alias("_lines"))
+    seen = seen.persist(StorageLevel.MEMORY_AND_DISK)  # small, and every step below starts from it
+    model = train_category_model(merchant_labels(seen, "_lines"))
+    return predict_categories(model, uncategorized_merchants(seen)).orderBy("nome_estabelecimento")

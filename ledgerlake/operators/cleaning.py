@@ -24,7 +24,8 @@ def clean_columns_wide(lines: DataFrame, line_column: str = "num_linha", extra:
 
     Installment numbers are unbounded integers and amounts keep the parse
     precision (rounded to each column's scale), so that a validation job can
-    see values that would not fit the warehouse columns. ``extra`` columns
+    see values that would not fit the warehouse columns. A billed amount that
+    is missing, unreadable or too large to parse is null. ``extra`` columns
     are passed through unchanged.
     """
     # Strip every text field once; the parsers below read the stripped text.
@@ -39,7 +40,6 @@ def clean_columns_wide(lines: DataFrame, line_column: str = "num_linha", extra:
     def t(name: str):
         return F.col(f"_t_{name}")
 
-    zero = F.lit(0).cast(P.PARSE_DECIMAL)
     return stripped.select(
         P.parse_purchase_date(t("data_compra"), stripped=True).alias("data_compra"),
         t("nome_titular").alias("nome_titular"),
@@ -51,7 +51,7 @@ def clean_columns_wide(lines: DataFrame, line_column: str = "num_linha", extra:
         P.installment_total(t("parcela"), stripped=True).alias("total_parcelas"),
         F.round(P.parse_amount_exact(t("valor_usd_raw"), stripped=True), 2).alias("valor_usd"),
         F.round(P.parse_amount_exact(t("cotacao_raw"), stripped=True), 4).alias("cotacao"),
-        F.round(F.coalesce(P.parse_amount_exact(t("valor_brl_raw"), stripped=True), zero), 2).alias("valor_brl"),
+        F.round(P.parse_amount_exact(t("valor_brl_raw"), stripped=True), 2).alias("valor_brl"),
         F.col("arquivo_origem"),
         F.col(line_column),
         *[F.col(c) for c in extra],
@@ -61,7 +61,7 @@ def clean_columns_wide(lines: DataFrame, line_column: str = "num_linha", extra:
 def narrow_to_warehouse_types(wide: DataFrame) -> DataFrame:
     """Cast the wide columns to the warehouse's column types.
 
-    The casts are plain casts: with ANSI mode on, a value that does not fit
+    A missing billed amount is 0. The casts are plain casts: with ANSI mode on, a value that does not fit
     raises instead of silently turning into null. Loads validate the limits
     before they reach this point.
     """
@@ -71,7 +71,7 @@ def narrow_to_warehouse_types(wide: DataFrame) -> DataFrame:
         F.col("total_parcelas").cast("smallint").alias("total_parcelas"),
         F.col("valor_usd").cast(USD_TYPE).alias("valor_usd"),
         F.col("cotacao").cast(RATE_TYPE).alias("cotacao"),
-        F.col("valor_brl").cast(BRL_TYPE).alias("valor_brl"),
+        F.coalesce(F.col("valor_brl"), F.lit(0)).cast(BRL_TYPE).alias("valor_brl"),
         *[c for c in wide.columns if c in ("arquivo_origem", "num_linha", "linha")],
     )
 
@@ -119,7 +119,7 @@ SELECT arquivo_origem, num_linha, data_texto AS data_compra FROM linhas_limpas W
 UNREADABLE_AMOUNT_ROWS_SQL = """
 SELECT arquivo_origem, num_linha, valor_brl_raw FROM linhas_limpas
 WHERE data_compra IS NOT NULL AND brl NOT IN ('', '-')
-  AND (CASE WHEN regexp_full_match(brl_n, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(brl_n AS DECIMAL(38,18)) END) IS NULL"""
+  AND NOT regexp_full_match(brl_n, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"""
 
 UNREADABLE_INSTALLMENT_ROWS_SQL = """
 SELECT arquivo_origem, num_linha, parcela_texto FROM linhas_limpas

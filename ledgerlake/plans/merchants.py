@@ -25,12 +25,16 @@ STORE_CODE_AND_REST = r"\s+L[0-9]{3,}\b.*$"
 
 
 def core_merchant_name(name: Column | str) -> Column:
-    """Upper-case, accent-free name without processor prefix, store code, city or punctuation."""
+    """Upper-case, accent-free name without processor prefix, store code, city or punctuation.
+
+    Letters and digits of every script count; a name without any stays as it is.
+    """
     upper = F.translate(F.upper(as_col(name)), ACCENTED, PLAIN)
     no_prefix = F.regexp_replace(upper, PROCESSOR_PREFIX, "")
     no_code = F.regexp_replace(no_prefix, STORE_CODE_AND_REST, "")
-    letters = F.regexp_replace(no_code, r"[^A-Z0-9 ]", " ")
-    return F.trim(F.regexp_replace(letters, r"\s+", " "))
+    letters = F.regexp_replace(no_code, r"[^\p{L}\p{N} ]", " ")
+    core = F.trim(F.regexp_replace(letters, r"\s+", " "))
+    return F.when(core == "", F.trim(as_col(name))).otherwise(core)
 
 
 def merchant_name_groups(facts: DataFrame, registry: DataFrame) -> DataFrame:

@@ -7,11 +7,16 @@ follow the ``Fatura_*.csv`` naming are not statements.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import is_statement_file
 
+# Rows that are equal in these columns are copies of one landed line.
+LINE_KEY = ("arquivo_origem", "num_linha", "recebido_em")
+
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
     """One row per statement file name with the landing time of its latest delivery.
@@ -26,24 +31,28 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def current_statement_lines(lines: DataFrame) -> DataFrame:
+def current_statement_lines(lines: DataFrame, fields: Collection[str] = ()) -> DataFrame:
     """Statement lines of the latest delivery of every ``Fatura_*.csv`` file, each once.
 
     Rows of earlier deliveries are ignored entirely, even line numbers the
     latest delivery lacks. Rows landed twice are the same line and appear
-    once. Columns are returned unchanged.
+    once. Columns are returned unchanged, but with ``fields`` only these and
+    the line key are read; the others come back null.
 
     Plan: the per-file maximum is a small aggregate (one row per file); the
     semi-join on (file, landing time) is planned by adaptive execution, which
     broadcasts it when it is small and otherwise splits skewed partitions of
     a very large file. Rows landed twice are copies, equal in every column,
-    so the de-duplication is a ``distinct``: a hash aggregate combined
-    map-side, shuffling on whole rows, which have no hot values.
+    so the de-duplication is a ``distinct`` over the fields asked for: a hash
+    aggregate combined map-side, which shuffles no other column.
     """
     statement = lines.where(is_statement_file("arquivo_origem"))
     latest = latest_deliveries(lines)
     current = statement.join(latest, ["arquivo_origem", "recebido_em"], "left_semi")
-    return current.select(*lines.columns).distinct()
+    kept = [c for c in lines.columns if not fields or c in fields or c in LINE_KEY]
+    once = current.select(*kept).distinct()
+    left_out = [f.name for f in lines.schema if f.name not in kept]
+    return once.withColumns({c: F.lit(None).cast(lines.schema[c].dataType) for c in left_out}).select(*lines.columns)
 
 
 def file_delivery_audit(lines: DataFrame) -> DataFrame:
