@@ -22,6 +22,8 @@ _ALPHABET = 66  # characters a judged string can have
 _FIRST, _RANGE = 33, 94  # printable ASCII, by which the weights are indexed
 
 SAMPLE_DOCUMENTS = 20_000  # bound of the training sample
+EVEN_RANDOM, EVEN_PLAIN = 1000.0, 0.5  # times that every character counts as seen in each kind of string
+BACK_OFF = 20.0  # pairs from which a character's own followers outweigh the general ones
 MIN_RATIO = 20.0  # log-likelihood ratio from which a string counts as random
 
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -60,9 +62,9 @@ def markov_weights(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> dict[str,
 
     Both models learn from about ``sample`` documents chosen by a hash of their
     id: random strings are the values that the known formats match, ordinary
-    identifiers the longer words of the rest of the text. Pairs never seen count
-    as once in random strings, which makes these even when there are none. The
-    result has at most one entry per pair of the alphabet.
+    identifiers the longer words of the rest of the text. Random strings lean
+    towards even characters, so a few samples, or none, are enough. The result
+    has at most one entry per pair of printable characters.
     """
     share = min(1.0, sample / max(1, docs.count()))
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < int(share * 2**31)).select(
@@ -73,20 +75,27 @@ def markov_weights(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> dict[str,
     rest = F.col("text")
     for pattern, _, _ in KINDS.values():
         rest = F.regexp_replace(rest, pattern, " ")
-    plain = chosen.select(F.explode(F.regexp_extract_all(rest, F.lit("[A-Za-z0-9_-]{8,}"), F.lit(0))).alias("string"))
+    # Strings long enough to be judged do not teach what is ordinary.
+    word = "(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,%d}(?![A-Za-z0-9_-])" % (MIN_LENGTH - 1)
+    plain = chosen.select(F.explode(F.regexp_extract_all(rest, F.lit(word), F.lit(0))).alias("string"))
     both = _pairs(secret).withColumn("random", F.lit(True)).union(_pairs(plain).withColumn("random", F.lit(False)))
     counts: dict[bool, dict[str, int]] = {True: {}, False: {}}
     for pair, n, random in both.collect():
         counts[random][pair] = n
-    logs: dict[bool, dict[str, float]] = {True: {}, False: {}}
     letters = [chr(c) for c in range(_FIRST, _FIRST + _RANGE)]
+    logs: dict[bool, dict[str, float]] = {True: {}, False: {}}
     for random, seen in counts.items():
-        follow: dict[str, int] = {}
+        before, after = dict.fromkeys(letters, 0), dict.fromkeys(letters, 0)
         for pair, n in seen.items():
-            follow[pair[0]] = follow.get(pair[0], 0) + n
+            before[pair[0]] = before.get(pair[0], 0) + n
+            after[pair[1]] = after.get(pair[1], 0) + n
+        # A pair is as likely as its second character where the first was hardly seen.
+        even = EVEN_RANDOM if random else EVEN_PLAIN
+        total = sum(after.values()) + even * _ALPHABET
         for a in letters:
             for b in letters:
-                logs[random][a + b] = math.log((seen.get(a + b, 0) + 1) / (follow.get(a, 0) + _ALPHABET))
+                likely = BACK_OFF * (after[b] + even) / total
+                logs[random][a + b] = math.log((seen.get(a + b, 0) + likely) / (before[a] + BACK_OFF))
     return {pair: logs[True][pair] - logs[False][pair] for pair in logs[True]}
 
 
