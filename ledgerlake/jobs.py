@@ -14,8 +14,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import approx, categories, cleaning, constraints, keys, modeling, selections
-from ledgerlake.plans import analysis, dashboard, forecast, merchants, reports, warehouse
+from ledgerlake.operators import (
+    approx,
+    categories,
+    cleaning,
+    constraints,
+    keys,
+    modeling,
+    pseudonyms,
+    refund_matching,
+    selections,
+)
+from ledgerlake.plans import analysis, dashboard, forecast, merchants, reported_series, reports, warehouse
 from ledgerlake.sources import landing, tables
 from ledgerlake.sources.csv_files import scan_statement_texts
 
@@ -406,6 +416,28 @@ def future_installment_commitments(spark: SparkSession, folder: str) -> DataFram
     return analysis.future_installment_commitments(facts(spark, folder, "nome_titular", "final_cartao", "descricao", "parcela", "valor_brl_raw"))
 
 
+def recurring_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions: merchants that charge a card once a month, three or more months in a row."""
+    return analysis.recurring_charges(facts(spark, folder, "nome_titular", "final_cartao", "descricao", "parcela", "valor_brl_raw"))
+
+
+def match_refunds_to_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every refund with the purchase that it returns."""
+    return refund_matching.match_refunds_to_purchases(
+        facts(spark, folder, "nome_titular", "final_cartao", "descricao", "valor_brl_raw")
+    )
+
+
+def monthly_spend_as_reported(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly series as it stood after each month of landed files, and how it changed."""
+    return reported_series.monthly_spend_as_reported(tables.landed_lines(spark, folder))
+
+
+def pseudonymize_holder_names(spark: SparkSession, folder: str, secret: str) -> DataFrame:
+    """Clean statement lines with pseudonyms in place of holder names."""
+    return pseudonyms.pseudonymize_holder_names(clean_lines(spark, folder), secret)
+
+
 # Approximate and learned
 
 def approx_distinct_cards_by_month(spark: SparkSession, folder: str) -> DataFrame:

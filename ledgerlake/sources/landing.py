@@ -49,8 +49,13 @@ def current_statement_lines(lines: DataFrame, fields: Collection[str] = ()) -> D
     statement = lines.where(is_statement_file("arquivo_origem"))
     latest = latest_deliveries(lines)
     current = statement.join(latest, ["arquivo_origem", "recebido_em"], "left_semi")
+    return each_line_once(current.select(*lines.columns), fields)
+
+
+def each_line_once(lines: DataFrame, fields: Collection[str] = ()) -> DataFrame:
+    """Landed lines without their copies; of other columns than ``fields`` and the line key, if any are named, only nulls."""
     kept = [c for c in lines.columns if not fields or c in fields or c in LINE_KEY]
-    once = current.select(*kept).distinct()
+    once = lines.select(*kept).distinct()
     left_out = [f.name for f in lines.schema if f.name not in kept]
     return once.withColumns({c: F.lit(None).cast(lines.schema[c].dataType) for c in left_out}).select(*lines.columns)
 
