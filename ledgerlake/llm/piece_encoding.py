@@ -231,7 +231,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFr
     Texts of more than ``chunk`` characters are split over tasks: each chunk
     yields the best scores between its boundary states, these are combined per
     text, and every chunk is then traced on its own. Null and empty texts have
-    no ids; rows that repeat an id each come back, but of repeated long rows one.
+    no ids; every row comes back, also one without an id or with that of another.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
     crc = F.crc32(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
@@ -250,45 +250,45 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFr
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc_id, text, crc in frame.itertuples(index=False):
+            for row, text in frame.itertuples(index=False):
                 text = " " + text
                 parts = [(text[i : i + chunk + pieces_longest], min(chunk, len(text) - i)) for i in range(0, len(text), chunk)]
-                yield pd.DataFrame({"doc_id": doc_id, "no": range(len(parts)), "part": [p for p, _ in parts],
-                                    "size": [n for _, n in parts], "text_crc": crc})
+                yield pd.DataFrame({"row": row, "no": range(len(parts)), "part": [p for p, _ in parts],
+                                    "size": [n for _, n in parts]})
 
     def transfers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(shared)
         for frame in frames:
             found = [encoder.transfer(p, n).astype("<f8").tobytes() for p, n in zip(frame["part"], frame["size"], strict=True)]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "no": frame["no"], "matrix": found})
+            yield pd.DataFrame({"row": frame["row"], "no": frame["no"], "matrix": found})
 
     def solve(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("no")
         matrices = [np.frombuffer(m, "<f8").reshape(pieces_longest, pieces_longest) for m in frame["matrix"]]
         states = boundary_states(matrices)
-        return pd.DataFrame({"doc_id": frame["doc_id"], "no": frame["no"], "enter": states[:-1], "leave": states[1:]})
+        return pd.DataFrame({"row": frame["row"], "no": frame["no"], "enter": states[:-1], "leave": states[1:]})
 
     def traced(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(shared)
         for frame in frames:
             columns = (frame[c] for c in ("part", "size", "enter", "leave"))
             ids = [np.frombuffer(encoder.between(*row), "<i4") for row in zip(*columns, strict=True)]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "no": frame["no"], "ids": ids, "text_crc": frame["text_crc"]})
+            yield pd.DataFrame({"row": frame["row"], "no": frame["no"], "ids": ids})
 
     pieces_longest = pieces.longest
     short = rows.where(size < chunk).mapInArrow(whole, _TOKENS)
-    long = rows.where((size >= chunk) & F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    parts = long.mapInPandas(split, "doc_id long, no int, part string, size int, text_crc long")
-    parts = materialise(parts.repartition("doc_id", "no"))
-    matrices = parts.mapInPandas(transfers, "doc_id long, no int, matrix binary")
-    states = matrices.groupBy("doc_id").applyInPandas(solve, "doc_id long, no int, enter int, leave int")
-    traces = parts.join(states, ["doc_id", "no"]).mapInPandas(traced, "doc_id long, no int, ids array<int>, text_crc long")
-    joined = traces.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts"), F.max("text_crc").alias("text_crc")
+    # Written before the split, so that a task that runs again finds the same row numbers.
+    long = materialise(rows.where(size >= chunk).withColumn("row", F.monotonically_increasing_id()))
+    parts = long.select("row", "text").mapInPandas(split, "row long, no int, part string, size int")
+    parts = materialise(parts.repartition("row", "no"))
+    matrices = parts.mapInPandas(transfers, "row long, no int, matrix binary")
+    states = matrices.groupBy("row").applyInPandas(solve, "row long, no int, enter int, leave int")
+    traces = parts.join(states, ["row", "no"]).select("row", "no", "part", "size", "enter", "leave").mapInPandas(
+        traced, "row long, no int, ids array<int>"
     )
-    joined = joined.select("doc_id", F.flatten("parts.ids").alias("ids"), "text_crc")
-    lost = rows.where((size >= chunk) & F.col("doc_id").isNull()).mapInArrow(whole, _TOKENS)
-    return short.union(joined).union(lost)
+    joined = traces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts"))
+    joined = joined.join(long.select("row", "doc_id", "text_crc"), "row")
+    return short.union(joined.select("doc_id", F.flatten("parts.ids").alias("ids"), "text_crc"))
 
 
 def decode_pieces(tokens: DataFrame, pieces: Pieces) -> DataFrame:
