@@ -184,12 +184,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = materialise(confirmed(edges, sets, percent))
     # Two large groups can share buckets: members outside the groups found so
     # far form new stars among themselves as long as that brings new links.
+    large = materialise(members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED_BUCKET).select("key"))
     while True:
         found = components(links)
         rest = members.join(found.select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
         rest = rest.join(found.select(F.col("component").alias("doc_id")).distinct(), "doc_id", "left_anti")
-        crowded = rest.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED_BUCKET).select("key")
-        more = candidate_edges(rest.join(crowded, "key", "left_semi")).join(edges, ["a", "b"], "left_anti")
+        # Once few are left in a bucket that was large, they are all compared.
+        more = candidate_edges(rest.join(large, "key", "left_semi")).join(edges, ["a", "b"], "left_anti")
         more = materialise(more)
         new = materialise(confirmed(more, sets, percent)) if not more.isEmpty() else more
         if new.isEmpty():
