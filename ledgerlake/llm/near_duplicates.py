@@ -116,6 +116,36 @@ def candidate_edges(members: DataFrame) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+def divided_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of buckets in which several components meet.
+
+    With the ``component`` of each, the one that most members of its bucket have
+    (``main``), and how many are ``outside`` of that.
+    """
+    found = found.select(F.col("node").alias("doc_id"), "component")
+    members = members.join(found, "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    mains = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")
+    )
+    return members.join(mains.where("outside > 0"), "key")
+
+
+def edges_between_groups(buckets: DataFrame, centres: int) -> DataFrame:
+    """Pairs of different components in a bucket, with one of about ``centres`` members outside of its main component.
+
+    Where no more than ``centres`` are outside, these are all pairs of different components.
+    """
+    drawn = F.pmod(F.xxhash64("doc_id", "key", F.lit(centres)), "outside") < centres
+    chosen = buckets.where((F.col("component") != F.col("main")) & drawn).select(
+        "key", F.col("doc_id").alias("centre"), F.col("component").alias("of_centre")
+    )
+    pairs = buckets.join(chosen, "key").where("component != of_centre")
+    return pairs.select(*_ordered(F.col("doc_id"), F.col("centre"))).distinct()
+
+
 def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The whole shingle sets of the documents named in ``ids``."""
     asked = docs.join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -180,22 +210,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = materialise(members.join(met, "key", "left_semi"))
     # Whoever shares a bucket may be compared, now or in a later round: one reading of the texts serves all.
     sets = full_sets(docs, members.select("doc_id"), size)
-    edges = materialise(candidate_edges(members))
-    links = materialise(confirmed(edges, sets, percent))
-    # Two large groups can share buckets: members outside the groups found so
-    # far form new stars among themselves as long as that brings new links.
-    large = materialise(members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED_BUCKET).select("key"))
-    while True:
-        found = components(links)
-        rest = members.join(found.select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
-        rest = rest.join(found.select(F.col("component").alias("doc_id")).distinct(), "doc_id", "left_anti")
-        # Once few are left in a bucket that was large, they are all compared.
-        more = candidate_edges(rest.join(large, "key", "left_semi")).join(edges, ["a", "b"], "left_anti")
-        more = materialise(more)
-        new = materialise(confirmed(more, sets, percent)) if not more.isEmpty() else more
-        if new.isEmpty():
-            break
-        edges, links = edges.union(more), links.union(new)
+    found = components(confirmed(candidate_edges(members), sets, percent))
+    # Stars leave pairs of large buckets out: those are compared until no two groups are left that were not.
+    large = members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED_BUCKET).select("key")
+    members, centres = materialise(members.join(large, "key", "left_semi")), PAIRED_BUCKET
+    while not members.isEmpty():
+        buckets = materialise(divided_buckets(members, found))
+        links = materialise(confirmed(edges_between_groups(buckets, centres), sets, percent))
+        if not links.isEmpty():
+            found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+        members = buckets.where(F.col("outside") > centres).select("key", "doc_id")
+        centres *= 8
     labels = nodes.join(found, nodes["first_id"] == found["node"], "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component_id")
     )
