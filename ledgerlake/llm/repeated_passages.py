@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import materialise
-from ledgerlake.llm.words import texts, window_hashes, word_hashes, word_spans
+from ledgerlake.llm.words import mix, texts, window_hashes, word_hashes, word_spans
 
 MIN_WORDS = 50  # of a passage
 ANCHOR = 25  # words by which suffixes are chosen
@@ -60,9 +60,8 @@ def _suffix_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words after each suffix start, and the words before it read backwards, as far as a match is extended."""
     for batch in batches:
-        for doc_id, data, positions in zip(
-            batch.column("doc_id").to_pylist(), texts(batch.column("text")), batch.column("positions").to_pylist(), strict=True
-        ):
+        columns = (batch.column(c).to_pylist() for c in ("doc_id", "positions", "crowded"))
+        for data, doc_id, positions, crowded in zip(texts(batch.column("text")), *columns, strict=True):
             words = (word_hashes(data, *word_spans(data)) >> np.uint64(32)).astype(_WORD)
             # Beyond the text stand values that differ from text to text, so that no match runs over its end.
             pad = np.random.default_rng(abs(doc_id)).integers(0, 2**32, ANCHOR + REACH, np.uint32).astype(_WORD)
@@ -72,8 +71,9 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = padded[at - 1 - np.arange(REACH)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([doc_id] * len(at), pa.int64()), pa.array(positions, pa.int64()),
-                 pa.array([x.tobytes() for x in after], pa.binary()), pa.array([x.tobytes() for x in before], pa.binary())],
-                ["doc_id", "position", "after", "before"],
+                 pa.array([x.tobytes() for x in after], pa.binary()), pa.array([x.tobytes() for x in before], pa.binary()),
+                 pa.array(np.isin(positions, crowded))],
+                ["doc_id", "position", "after", "before", "crowded"],
             )
 
 
@@ -128,6 +128,39 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of all windows of ``MIN_WORDS`` words that hold the first ``ANCHOR`` words of a suffix."""
+    offsets = np.arange(1, REACH + 1)
+    for batch in batches:
+        doc, position, after, before = _columns(pa.Table.from_batches([batch]))
+        lines = np.hstack([before[:, ::-1], after]).astype(np.uint64)
+        at = np.arange(len(lines))[:, None] * lines.shape[1] + offsets
+        keys = window_hashes(mix(lines.ravel()), MIN_WORDS)[at]
+        first = position[:, None] - REACH + offsets
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(doc, REACH)), pa.array(np.repeat(position, REACH)), pa.array(first.ravel()),
+             pa.array(keys.ravel().view(np.int64))],
+            ["doc_id", "position", "first", "key"],
+        )
+
+
+def crowded_matches(suffixes: DataFrame) -> DataFrame:
+    """Matches of suffixes whose first words stand in more than two places.
+
+    Between two such suffixes others can be sorted that share more of the words
+    on one side but no whole passage, so every window is looked up by itself.
+    """
+    windows = materialise(suffixes.mapInArrow(_windows, "doc_id long, position long, first long, key long"))
+    shared = windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    found = windows.join(materialise(shared), "key").withColumn(
+        "other", F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))
+    )
+    # The windows of one suffix overlap in its first words.
+    return found.groupBy("doc_id", "position").agg(
+        F.min("first").alias("first"), (F.max("first") + MIN_WORDS).alias("end"), F.min("other").alias("other")
+    ).drop("position")
+
+
 def _merged(rows: DataFrame) -> DataFrame:
     """Join the overlapping matches of each document to passages."""
     matches = F.array_sort(F.collect_list(F.struct("first", "end", "other")))
@@ -155,14 +188,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     keys = materialise(docs.mapInArrow(_suffix_keys, "doc_id long, position long, key long"))
     # A suffix whose first words stand in one document only has no match to extend.
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    places = keys.join(shared.select("key"), "key", "left_semi").groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("position")).alias("positions")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+    places = keys.join(shared.where("low < high").select("key", "n"), "key").groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("position")).alias("positions"),
+        F.collect_set(F.when(F.col("n") > 2, F.col("position"))).alias("crowded"),
+    )
+    suffixes = materialise(
+        docs.join(places, "doc_id").mapInArrow(
+            _suffixes, "doc_id long, position long, after binary, before binary, crowded boolean"
+        )
     )
-    suffixes = docs.join(places, "doc_id").mapInArrow(_suffixes, "doc_id long, position long, after binary, before binary")
     order = ["after", "before", "doc_id", "position"]
     compared = materialise(
-        materialise(suffixes).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, _MATCH + ", after binary, before binary")
+        suffixes.drop("crowded").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, _MATCH + ", after binary, before binary")
     )
     # Two rows per partition: the last suffix of one meets the first of the next.
     edges = compared.where("after is not null").orderBy("after", "before", "doc_id", "first").toArrow()
@@ -171,4 +209,4 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         found = neighbour_matches(*_columns(edges.rename_columns(["doc_id", "position", "end", "other", "after", "before"])))
         rows = [tuple(int(v) for v in row) for row in zip(*found.values(), strict=True)]
         matches = matches.union(docs.sparkSession.createDataFrame(rows, _MATCH))
-    return _merged(matches)
+    return _merged(matches.union(crowded_matches(suffixes.where("crowded"))))
