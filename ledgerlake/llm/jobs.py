@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm import (
+    byte_encoding,
     exact_duplicates,
     language,
     line_quality,
@@ -87,3 +88,8 @@ def encoded_and_checked(docs: DataFrame) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return near_duplicates.near_duplicates(documents(spark, folder), size=4, percent=80)
+
+
+def encode_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and digests of every document's byte-level token ids and of what they decode to."""
+    return byte_encoding.encoding_digests(documents(spark, folder), byte_encoding.read_ranks())
