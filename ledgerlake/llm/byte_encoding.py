@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,6 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 KNOWN_BYTES = 64_000_000  # memory that each worker spends on units it has met before
 STRETCH = 500_000  # characters of a long text that are taken apart at a time
 
-# No token reaches from a character into the white space after it, so texts fall apart there.
-_UNIT = re.compile(r"\s*\S+|\s+")
-_CUT = re.compile(r"(?<=\S)\s")
-
-
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in a vocabulary.
 
@@ -57,42 +52,57 @@ def build_tokenizer(tokens: list[bytes]):
     return tokenizer
 
 
-class ByteEncoder:
-    """Encodes texts through the units they consist of, so that the tokenizer sees a frequent unit once."""
+class UnitEncoder:
+    """Encodes texts through units that no token reaches across, so that a frequent unit is encoded once.
 
-    def __init__(self, tokens: list[bytes]) -> None:
-        self._tokenizer, self._known, self._size = build_tokenizer(tokens), {}, 0
-        self._lengths = np.array([len(token) for token in tokens])
+    ``unit`` finds the units of a text, ``cut`` the places where one begins
+    after the first. ``encode_new`` gives the packed ids of each of some units
+    that stand in one text in this order, perhaps with others between them.
+    """
+
+    def __init__(self, unit: str, cut: str, encode_new: Callable[[list[str]], list[bytes]]) -> None:
+        self._unit, self._cut, self._encode_new = re.compile(unit), re.compile(cut), encode_new
+        self._known: dict[str, bytes] = {}
+        self._size = 0
 
     def _learn(self, units: list[str]) -> None:
-        """Encode the units of one text that are new, joined in their order, which keeps their boundaries."""
         if self._size > KNOWN_BYTES:
             self._known.clear()
             self._size = 0
         new = [unit for unit in dict.fromkeys(units) if unit not in self._known]
-        if not new:
-            return
-        ids = np.array(self._tokenizer.encode("".join(new), add_special_tokens=False).ids, "<i4")
-        ends = np.cumsum([len(unit.encode()) for unit in new])
-        cuts = (4 * np.searchsorted(np.cumsum(self._lengths[ids]), ends, "right")).tolist()
-        packed, start = ids.tobytes(), 0
-        for unit, cut in zip(new, cuts, strict=True):
-            self._known[unit] = packed[start:cut]
-            self._size += 180 + len(unit) + cut - start
-            start = cut
+        if new:
+            found = self._encode_new(new)
+            self._known.update(zip(new, found, strict=True))
+            self._size += 180 * len(new) + sum(map(len, new)) + sum(map(len, found))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text's tokens."""
         parts, start = [b""], 0
         while start < len(text):
-            cut = _CUT.search(text, start + STRETCH)
+            cut = self._cut.search(text, start + STRETCH)
             end = cut.start() if cut else len(text)
-            units = _UNIT.findall(text, start, end)
+            units = self._unit.findall(text, start, end)
             self._learn(units)
             parts += map(self._known.__getitem__, units)
             start = end
         return np.frombuffer(b"".join(parts), "<i4")
 
+
+class ByteEncoder(UnitEncoder):
+    """Byte-level encoding. No token reaches from a character into the white space after it: texts fall apart there."""
+
+    def __init__(self, tokens: list[bytes], tokenizer=None) -> None:
+        super().__init__(r"\s*\S+|\s+", r"(?<=\S)\s", self._encode_joined)
+        self._tokenizer = tokenizer or build_tokenizer(tokens)
+        self._lengths = np.array([len(token) for token in tokens])
+
+    def _encode_joined(self, units: list[str]) -> list[bytes]:
+        ids = np.array(self._tokenizer.encode("".join(units), add_special_tokens=False).ids, "<i4")
+        ends = np.cumsum([len(unit.encode()) for unit in units])
+        cuts = (4 * np.searchsorted(np.cumsum(self._lengths[ids]), ends, "right")).tolist()
+        packed = ids.tobytes()
+        return [packed[i:j] for i, j in zip([0, *cuts], cuts, strict=False)]
+
     def spans(self, data: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and end character of every token, from the UTF-8 bytes of the text.
 
