@@ -19,6 +19,7 @@ from ledgerlake.llm import (
     piece_encoding,
     repeated_passages,
     secret_scan,
+    token_alignment,
     toxicity,
 )
 from ledgerlake.sources.tables import read_table
@@ -93,3 +94,8 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def encode_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Length and digests of every document's byte-level token ids and of what they decode to."""
     return byte_encoding.encoding_digests(documents(spark, folder), byte_encoding.read_ranks())
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens and the pieces of every document line up."""
+    return token_alignment.alignment_report(documents(spark, folder), token_alignment.Vocabularies.load())
