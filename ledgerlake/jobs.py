@@ -24,6 +24,7 @@ from ledgerlake.operators import (
     pseudonyms,
     refund_matching,
     selections,
+    unusual,
 )
 from ledgerlake.plans import analysis, dashboard, forecast, merchants, reported_series, reports, warehouse
 from ledgerlake.sources import landing, tables
@@ -92,6 +93,13 @@ def table_row_counts(spark: SparkSession, folder: str, warehouse_root: str | Non
     return warehouse.Warehouse.read(spark, root).row_counts()
 
 
+def warehouse_fact_rows(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+    """Readable fact rows of the written warehouse, after a check that they are what the load returned."""
+    root = warehouse_root or warehouse.default_warehouse_root(spark)
+    loaded = warehouse.load_statement_warehouse(tables.landed_lines(spark, folder), root)
+    return warehouse.checked_fact_rows(warehouse.Warehouse.read(spark, root), loaded)
+
+
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar dimension: one row per observed purchase date, Portuguese names."""
     return modeling.build_dim_date(facts(spark, folder, "data_compra"))
@@ -344,6 +352,13 @@ def dash_foreign_transactions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dashboard_cross_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """All dashboard charts for every saved selection; a click filters only the other charts of its page."""
+    return selections.cross_filtered_charts(
+        facts(spark, folder, "nome_titular", "categoria", "descricao", "parcela", "valor_brl_raw"), tables.dashboard_selections(spark, folder)
+    )
+
+
 # Further analyses
 
 def holder_monthly_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,6 +436,11 @@ def recurring_charges(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.recurring_charges(facts(spark, folder, "nome_titular", "final_cartao", "descricao", "parcela", "valor_brl_raw"))
 
 
+def unusual_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases of more than ten times the median of the card's last 90 days."""
+    return unusual.unusual_purchases(facts(spark, folder, "nome_titular", "final_cartao", "descricao", "valor_brl_raw"))
+
+
 def match_refunds_to_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Every refund with the purchase that it returns."""
     return refund_matching.match_refunds_to_purchases(

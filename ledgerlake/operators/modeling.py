@@ -226,6 +226,12 @@ SELECT CAST(row_number() OVER (ORDER BY arquivo_origem, num_linha) AS BIGINT) AS
        parcela_texto, num_parcela, total_parcelas
 FROM fatos"""
 
+WAREHOUSE_FACT_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY arquivo_origem, num_linha) AS BIGINT) AS id_transacao, data, nome_mes,
+       dia_semana_nome, fim_de_semana, nome_titular, final_cartao, nome_categoria, nome_estabelecimento, valor_brl,
+       valor_usd, cotacao, parcela_texto, num_parcela, total_parcelas, arquivo_origem
+FROM fatos JOIN ({BUILD_DIM_DATE_SQL}) USING (data)"""
+
 TABLE_ROW_COUNTS_SQL = """
 SELECT 'dim_data' AS tabela, count(DISTINCT data) AS total FROM fatos
 UNION ALL SELECT 'dim_titular', count(*) FROM (SELECT DISTINCT nome_titular, final_cartao FROM fatos)
