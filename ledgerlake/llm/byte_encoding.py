@@ -58,15 +58,16 @@ class UnitEncoder:
     ``unit`` finds the units of a text, ``cut`` the places where one begins
     after the first. ``encode_new`` gives the packed ids of each of some units
     that stand in one text in this order, perhaps with others between them.
+    Units met before take up to about ``memory`` bytes.
     """
 
-    def __init__(self, unit: str, cut: str, encode_new: Callable[[list[str]], list[bytes]]) -> None:
+    def __init__(self, unit: str, cut: str, encode_new: Callable[[list[str]], list[bytes]], memory: int = KNOWN_BYTES) -> None:
         self._unit, self._cut, self._encode_new = re.compile(unit), re.compile(cut), encode_new
         self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._memory, self._size = memory, 0
 
     def _learn(self, units: list[str]) -> None:
-        if self._size > KNOWN_BYTES:
+        if self._size > self._memory:
             self._known.clear()
             self._size = 0
         new = [unit for unit in dict.fromkeys(units) if unit not in self._known]
@@ -91,8 +92,8 @@ class UnitEncoder:
 class ByteEncoder(UnitEncoder):
     """Byte-level encoding. No token reaches from a character into the white space after it: texts fall apart there."""
 
-    def __init__(self, tokens: list[bytes], tokenizer=None) -> None:
-        super().__init__(r"\s*\S+|\s+", r"(?<=\S)\s", self._encode_joined)
+    def __init__(self, tokens: list[bytes], tokenizer=None, memory: int = KNOWN_BYTES) -> None:
+        super().__init__(r"\s*\S+|\s+", r"(?<=\S)\s", self._encode_joined, memory)
         self._tokenizer = tokenizer or build_tokenizer(tokens)
         self._lengths = np.array([len(token) for token in tokens])
 

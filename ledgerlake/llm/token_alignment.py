@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,16 +11,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.byte_encoding import ByteEncoder, UnitEncoder, byte_characters
+from ledgerlake.llm.byte_encoding import KNOWN_BYTES, ByteEncoder, UnitEncoder, byte_characters
 from ledgerlake.llm.storage import materialise
 from ledgerlake.llm.words import texts
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-BLOCK_TOKENS = 1_000_000  # tokens of the first kind whose documents look up their links together, one document at least
+BLOCK_BYTES = 1_000_000  # of text whose documents look up their links together, one document at least
 _PAIR = np.int64(1 << 31)  # a pair of ids is one number: the first times this, plus the second
 
 
@@ -72,7 +74,10 @@ class Vocabularies:
             found = model.encode([unit[1:] for unit in units], num_threads=1)
             return [np.array(ids or space, "<i4").tobytes() for ids in found]
 
-        return ByteEncoder(self.byte_tokens, tokenizer), UnitEncoder(r" *[^ ]+| +", r"(?<=[^ ]) ", pieces)
+        return (
+            ByteEncoder(self.byte_tokens, tokenizer, KNOWN_BYTES // 2),
+            UnitEncoder(r" *[^ ]+| +", r"(?<=[^ ]) ", pieces, KNOWN_BYTES // 2),
+        )
 
 
 def gallop(wanted: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -118,12 +123,44 @@ def _encoders(vocabularies: Vocabularies) -> tuple[UnitEncoder, UnitEncoder]:
     return _ENCODERS[key]
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, values)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *values]).astype(np.int32))
-
-
-_ALIGNED = "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``BLOCK_BYTES`` of text, one row at least."""
+    start = total = 0
+    for i, size in enumerate(pc.binary_length(batch.column("text")).fill_null(0).to_pylist()):
+        if total and total + size > BLOCK_BYTES:
+            yield batch.slice(start, i - start)
+            start, total = i, 0
+        total += size
+    if start < len(batch):
+        yield batch.slice(start)
+
+
+def _aligned(vocabularies: Vocabularies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals the work to the cores
+    encode_a, encode_b = _encoders(vocabularies)
+    bytes_of = vocabularies.piece_tokens.__getitem__
+    a_lengths, b_lengths = (np.array([len(t) for t in v]) for v in (vocabularies.byte_tokens, vocabularies.piece_tokens))
+    none = np.zeros(0, np.int32)
+    for batch in itertools.chain.from_iterable(map(_slices, batches)):
+        in_a, in_b = [none], [none]
+        for data in texts(batch.column("text")):
+            text = b" " + data.tobytes()
+            ids = encode_b.encode(text.decode()) if len(data) else none
+            whole = len(data) and b"".join(map(bytes_of, ids.tolist())) == text
+            in_a.append(encode_a.encode(text.decode()) if whole else none)
+            in_b.append(ids if whole else none)
+        # Texts begin and end together in both lists, so one search serves all of them.
+        a, b = np.concatenate(in_a), np.concatenate(in_b)
+        a_rows, b_rows = (np.cumsum([len(ids) for ids in kind]) for kind in (in_a, in_b))
+        a_cuts, b_cuts = shared_ends(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]))
+        rows = np.searchsorted(a_cuts, a_rows, "right")
+        columns = ((a_rows, a), (b_rows, b), (rows, np.diff(a_cuts, prepend=0)), (rows, np.diff(b_cuts, prepend=0)))
+        lists = [pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32)) for offsets, values in columns]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], ["doc_id", "a", "b", "a_sizes", "b_sizes"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def align_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
@@ -138,32 +175,8 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     with that of another; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals the work to the cores
-        encode_a, encode_b = _encoders(shared.value)
-        bytes_of = shared.value.piece_tokens.__getitem__
-        a_lengths, b_lengths = (np.array([len(t) for t in v]) for v in (shared.value.byte_tokens, shared.value.piece_tokens))
-        none = np.zeros(0, np.int32)
-        for whole in batches:
-            for at in range(0, len(whole), 200):
-                batch, rows = whole.slice(at, 200), []
-                for data in texts(batch.column("text")):
-                    text = b" " + data.tobytes()
-                    a = b = a_cuts = b_cuts = none
-                    if len(data):
-                        b = encode_b.encode(text.decode())
-                        if b"".join(map(bytes_of, b.tolist())) == text:
-                            a = encode_a.encode(text.decode())
-                            a_cuts, b_cuts = shared_ends(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]))
-                        else:
-                            b = none
-                    rows.append((a, b, np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)))
-                columns = [_lists(list(column)) for column in zip(*rows, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "a", "b", "a_sizes", "b_sizes"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, _ALIGNED)
+    schema = "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
+    return _texts(docs).mapInArrow(lambda batches: _aligned(shared.value, batches), schema)
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -203,17 +216,6 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.
     return documents[new], pairs[new], np.add.reduceat(times, new) if len(new) else times
 
 
-def _blocks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of rows with about ``BLOCK_TOKENS`` tokens, one row at least."""
-    start = total = 0
-    for i, size in enumerate(sizes.tolist()):
-        if total and total + size > BLOCK_TOKENS:
-            yield start, i
-            start, total = i, 0
-        total += size
-    yield start, len(sizes)
-
-
 _LINKED = (
     "block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "places binary, times binary, pairs array<long>, held array<int>"
@@ -221,43 +223,41 @@ _LINKED = (
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest and links of every document, as places in the list of pairs that the first row of its block has."""
+    """Digest and links of every document, as places in the list of pairs that the first row of its batch has."""
     block, names = TaskContext.get().partitionId() << 32, np.zeros(0, object)
-    for whole in batches:
-        for first, last in _blocks(whole.column("a").value_lengths().to_numpy()):
-            batch = whole.slice(first, last - first)
-            (a, a_rows), (b, b_rows), (a_sizes, rows), (b_sizes, _) = (_flat(batch.column(c)) for c in ("a", "b", "a_sizes", "b_sizes"))
-            n, n_groups = len(batch), np.diff(rows)
-            documents, pairs, times = linked_pairs(a, b, a_sizes, b_sizes, np.repeat(np.arange(n), n_groups))
-            distinct, places, held = np.unique(pairs, return_inverse=True, return_counts=True)
-            ends = np.searchsorted(documents, np.arange(n + 1))
-
-            # The text of all groups: ids followed by the mark that comes after them, in the order of the tokens.
-            parts = np.empty(len(a) + len(b), np.int64)
-            before_b = np.repeat(np.cumsum(a_sizes), b_sizes)
-            parts[np.arange(len(a)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)] = a * 4
-            parts[np.arange(len(b)) + before_b] = b * 4
-            closes = np.cumsum(a_sizes + b_sizes) - 1
-            parts[closes - b_sizes] += 1
-            parts[closes] += 2
-            if len(parts) and parts.max() >= len(names):
-                ids = range(int(parts.max()) // 4 + 1)
-                names = np.array([f"{i}{mark}" for i in ids for mark in (",", "|", ";", "")], object)
-            digests = []
-            for i in range(n):
-                text = "".join(names[parts[a_rows[i] + b_rows[i] : a_rows[i + 1] + b_rows[i + 1]]])
-                digests.append(hashlib.sha256(text[:-1].encode()).hexdigest() if text else "")
-
-            links = np.add.reduceat(np.append(a_sizes * b_sizes, 0), rows[:-1]) * (n_groups > 0) if n else n_groups
-            cut = lambda values, kind, ends=ends: [values[i:j].astype(kind).tobytes() for i, j in zip(ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array([block] * n, pa.int64()), "doc_id": batch.column("doc_id"), "n_a": np.diff(a_rows).astype(np.int64),
-                "n_b": np.diff(b_rows).astype(np.int64), "n_groups": n_groups.astype(np.int64), "n_links": links.astype(np.int64),
-                "groups_sha256": pa.array(digests, pa.string()), "places": pa.array(cut(places, "<i4"), pa.binary()),
-                "times": pa.array(cut(times, "<i8"), pa.binary()), "pairs": pa.array([distinct, *[None] * (n - 1)], pa.list_(pa.int64())),
-                "held": pa.array([held.astype(np.int32), *[None] * (n - 1)], pa.list_(pa.int32())),
-            })
-            block += 1
+    for batch in batches:
+        (a, a_rows), (b, b_rows), (a_sizes, rows), (b_sizes, _) = (_flat(batch.column(c)) for c in ("a", "b", "a_sizes", "b_sizes"))
+        n, n_groups = len(batch), np.diff(rows)
+        documents, pairs, times = linked_pairs(a, b, a_sizes, b_sizes, np.repeat(np.arange(n), n_groups))
+        distinct, places, held = np.unique(pairs, return_inverse=True, return_counts=True)
+        ends = np.searchsorted(documents, np.arange(n + 1))
+
+        # The text of all groups: ids followed by the mark that comes after them, in the order of the tokens.
+        parts = np.empty(len(a) + len(b), np.int64)
+        before_b = np.repeat(np.cumsum(a_sizes), b_sizes)
+        parts[np.arange(len(a)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)] = a * 4
+        parts[np.arange(len(b)) + before_b] = b * 4
+        closes = np.cumsum(a_sizes + b_sizes) - 1
+        parts[closes - b_sizes] += 1
+        parts[closes] += 2
+        if len(parts) and parts.max() >= len(names):
+            ids = range(int(parts.max()) // 4 + 1)
+            names = np.array([f"{i}{mark}" for i in ids for mark in (",", "|", ";", "")], object)
+        digests = []
+        for i in range(n):
+            text = "".join(names[parts[a_rows[i] + b_rows[i] : a_rows[i + 1] + b_rows[i + 1]]])
+            digests.append(hashlib.sha256(text[:-1].encode()).hexdigest() if text else "")
+
+        links = np.add.reduceat(np.append(a_sizes * b_sizes, 0), rows[:-1]) * (n_groups > 0) if n else n_groups
+        cut = lambda values, kind, ends=ends: [values[i:j].astype(kind).tobytes() for i, j in zip(ends, ends[1:], strict=False)]
+        yield pa.RecordBatch.from_pydict({
+            "block": pa.array([block] * n, pa.int64()), "doc_id": batch.column("doc_id"), "n_a": np.diff(a_rows).astype(np.int64),
+            "n_b": np.diff(b_rows).astype(np.int64), "n_groups": n_groups.astype(np.int64), "n_links": links.astype(np.int64),
+            "groups_sha256": pa.array(digests, pa.string()), "places": pa.array(cut(places, "<i4"), pa.binary()),
+            "times": pa.array(cut(times, "<i8"), pa.binary()), "pairs": pa.array([distinct, *[None] * (n - 1)], pa.list_(pa.int64())),
+            "held": pa.array([held.astype(np.int32), *[None] * (n - 1)], pa.list_(pa.int32())),
+        })
+        block += 1
 
 
 def pair_counts(linked: DataFrame) -> DataFrame:
@@ -300,8 +300,8 @@ def alignment_report(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     Documents look their pairs up in blocks: a block asks once for a pair that
     many of its documents have, and no task gets all rows of a frequent pair.
     """
-    aligned = materialise(align_tokens(docs, vocabularies))
-    linked = materialise(aligned.mapInArrow(_links, _LINKED))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
+    linked = materialise(_texts(docs).mapInArrow(lambda batches: _links(_aligned(shared.value, batches)), _LINKED))
     counts = materialise(pair_counts(linked))
     asked = linked.where("pairs is not null").select(F.col("block").alias("asking"), F.posexplode("pairs").alias("place", "pair"))
     answers = asked.join(counts, "pair").select("asking", "place", "documents", "best")

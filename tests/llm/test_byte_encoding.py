@@ -25,8 +25,7 @@ def other(tokens):
 
 def test_random_texts_have_the_same_ids(monkeypatch, tokens, other):
     monkeypatch.setattr(byte_encoding, "STRETCH", 7)
-    monkeypatch.setattr(byte_encoding, "KNOWN_BYTES", 20_000)
-    encoder, rng = byte_encoding.ByteEncoder(tokens), random.Random(1)
+    encoder, rng = byte_encoding.ByteEncoder(tokens, memory=20_000), random.Random(1)
     for _ in range(5000):
         letters = rng.choice(["ab", "aehlo ' s\n", "\n \t\r", "é東😀a ", "=-*# ", "0123 a", "\x1c a\x85 　b", "ThEin g"])
         text = "".join(rng.choices(letters, k=rng.randint(0, 60)))

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import token_alignment as alignment
@@ -69,7 +70,7 @@ def test_report_matches_plain_python(spark, monkeypatch, vocabularies):
     assert [got[i] for i in range(len(texts))] == expected(texts, vocabularies)
 
 
-def test_every_block_size_gives_the_same_links():
+def test_links_are_all_pairs_of_a_group():
     rng = np.random.default_rng(5)
     a_sizes, b_sizes = rng.integers(1, 4, 50), rng.integers(1, 4, 50)
     a, b = rng.integers(0, 3, a_sizes.sum()), rng.integers(0, 3, b_sizes.sum())
@@ -80,8 +81,12 @@ def test_every_block_size_gives_the_same_links():
         i, j = i + n, j + m
     found = alignment.linked_pairs(a, b, a_sizes, b_sizes, of)
     assert {(d, p): n for d, p, n in zip(*(x.tolist() for x in found), strict=True)} == plain
-    sizes = np.array([0, 5, 400_000, 700_000, 2_000_000, 1])
-    assert list(alignment._blocks(sizes)) == [(0, 3), (3, 4), (4, 5), (5, 6)]
+
+
+def test_long_texts_are_blocks_of_their_own():
+    texts = [None, "", "a" * 400_000, "b" * 700_000, "c" * 2_000_000, "d"]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts)})
+    assert [len(part) for part in alignment._slices(batch)] == [3, 1, 1, 1]
 
 
 def test_galloping_finds_the_first_end_that_is_no_smaller():
