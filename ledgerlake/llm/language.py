@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from ledgerlake.llm.words import texts
 SAMPLE_PER_LANGUAGE = 400  # bound of the training texts of each language
 LANDMARKS_PER_LANGUAGE = 24
 RIDGE = 1e-2
-_OTHER, _GAP = 0, 1  # symbols of characters outside the alphabet, and of anything but letters
+_GAP = 1  # the symbol of anything but letters
 _MAX_SYMBOLS = 128
 _BATCH = 256
 
@@ -42,7 +43,7 @@ def _letters(text: str) -> np.ndarray:
 
 def _codes(symbols: np.ndarray, text: str) -> np.ndarray:
     """Codes of the n-grams of one, two and three symbols, blended in one range."""
-    s = symbols[np.minimum(_letters(text), len(symbols) - 1)].astype(np.int32)
+    s = symbols[_letters(text)].astype(np.int32)
     s = np.concatenate([[_GAP], s, [_GAP]]).astype(np.int32)
     pairs = s[:-1] * _MAX_SYMBOLS + s[1:]
     size = _MAX_SYMBOLS
@@ -76,13 +77,13 @@ def train_language_model(samples: list[tuple[str, str]]) -> LanguageModel:
         for letter in set(text.lower()):
             if letter.isalpha():
                 counts[letter] = counts.get(letter, 0) + 1
+    # The most frequent letters have symbols of their own; all others share these by hash, so that
+    # scripts with thousands of letters keep their n-grams apart.
     alphabet = sorted(counts, key=lambda c: (-counts[c], c))[: _MAX_SYMBOLS - 2]
-    symbols = np.full(0x3000, _OTHER, np.uint8)
-    symbols[[c for c in range(0x3000) if not chr(c).isalpha()]] = _GAP
-    for number, letter in enumerate(alphabet):
-        if ord(letter) < len(symbols) - 1:
-            symbols[ord(letter)] = number + 2
-    symbols[-1] = _OTHER
+    letters = np.arange(sys.maxunicode + 1, dtype=np.uint64)
+    symbols = (2 + (letters * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(_MAX_SYMBOLS - 2)).astype(np.uint8)
+    symbols[[c for c in range(len(symbols)) if not chr(c).isalpha()]] = _GAP
+    symbols[[ord(letter) for letter in alphabet]] = np.arange(2, 2 + len(alphabet))
 
     marks: list[str] = []
     for language in languages:
@@ -123,24 +124,29 @@ def score_languages(model: LanguageModel, batch: list[str]) -> np.ndarray:
     return margins / margins.sum(1, keepdims=True)
 
 
-def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Train on up to about ``per_language`` labelled texts of every language (``text``, ``lang``), chosen by id hash."""
+def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
+    """Train on up to about ``per_language`` labelled texts of every language (``text``, ``lang``), chosen by id hash.
+
+    None if no row has both a text and a language.
+    """
     labelled = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     labelled = labelled.where("text is not null and lang is not null")
     counts = labelled.groupBy("lang").count().collect()
     if not counts:
-        raise ValueError("no document has both a text and a language")
+        return None
     share = F.create_map(*[F.lit(x) for lang, n in counts for x in (lang, int(min(1.0, per_language / n) * 2**31))])
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < share[F.col("lang")])
     rows = chosen.orderBy("doc_id").select("text", "lang").collect()
     return train_language_model([(text, lang) for text, lang in rows])
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """The language of every whole text: ``doc_id``, ``lang_pred`` and its ``score`` from 0 to 1.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0; without a model, all are.
     """
+    if model is None:
+        return docs.select(F.col("doc_id").cast("long"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
