@@ -83,7 +83,7 @@ def mixture(docs: DataFrame, block_words: int = 64, seed: int = 1) -> tuple[Data
     """Deal the words of all documents into a mixture in which every source has its target share.
 
     Each source's documents, in hash order, form one stream of words cut into
-    blocks of ``block_words``. Every output shard draws how many of its blocks
+    equal blocks of up to ``block_words``. Every output shard draws how many of its blocks
     come from each source: multinomial counts, conditional on all shards together
     meeting the targets. A source's slots run through pseudorandom permutations
     of its blocks, one per pass, so a block comes again only after all others.
@@ -102,13 +102,15 @@ def mixture(docs: DataFrame, block_words: int = 64, seed: int = 1) -> tuple[Data
     by_source = {s: size for s, (_, size) in totals.items()}
     wanted = targets(by_source, cyclic_weights(list(by_source)))
     order = sorted(by_source, key=lambda s: (s is None, s or ""))
-    blocks = np.array([-(-by_source[s] // block_words) for s in order], np.int64)
-    take = np.array([max(round(wanted[s] / block_words), int(wanted[s] > 0)) for s in order], np.int64)
+    # A source's blocks are as long as each other, so that as many as its target takes have about that many words.
+    widths = [-(-by_source[s] // max(1, -(-by_source[s] // block_words))) for s in order]
+    blocks = np.array([-(-by_source[s] // max(1, width)) for s, width in zip(order, widths, strict=True)], np.int64)
+    take = np.array([max(round(wanted[s] * n / max(1, by_source[s])), int(wanted[s] > 0)) for s, n in zip(order, blocks.tolist(), strict=True)], np.int64)
     take = np.minimum(take, MAX_REPEATS * blocks)
 
     table = spark.createDataFrame(
-        [(s, i, by_source[s], wanted[s], max(1, totals[s][0] // BUCKET_DOCUMENTS)) for i, s in enumerate(order)],
-        "source string, source_no int, source_size long, target double, buckets int",
+        [(s, i, by_source[s], wanted[s], max(1, totals[s][0] // BUCKET_DOCUMENTS), widths[i]) for i, s in enumerate(order)],
+        "source string, source_no int, source_size long, target double, buckets int, width long",
     )
     same = sizes["source"].eqNullSafe(table["source"])
     documents = sizes.join(F.broadcast(table), same).drop(table["source"])
@@ -134,9 +136,9 @@ def mixture(docs: DataFrame, block_words: int = 64, seed: int = 1) -> tuple[Data
     within = Window.partitionBy("source_no", "bucket").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = placed.join(buckets, ["source_no", "bucket"]).withColumn("offset", F.col("offset") + F.col("base"))
-    width = F.lit(block_words)
+    width = F.col("width")
     parts = placed.select(
-        "doc_id", "source_no", "size", "offset",
+        "doc_id", "source_no", "size", "offset", "width",
         F.explode(F.sequence(F.floor(F.col("offset") / width), F.floor((F.col("offset") + F.col("size") - 1) / width))).alias("block"),
     ).select(
         "doc_id", "source_no", "block",
