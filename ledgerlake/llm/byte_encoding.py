@@ -68,14 +68,18 @@ class UnitEncoder:
 
     def _learn(self, units: list[str]) -> None:
         if self._size > self._memory:
-            self._known.clear()
-            self._size = 0
+            self.forget()
         new = [unit for unit in dict.fromkeys(units) if unit not in self._known]
         if new:
             found = self._encode_new(new)
             self._known.update(zip(new, found, strict=True))
             self._size += 180 * len(new) + sum(map(len, new)) + sum(map(len, found))
 
+    def forget(self) -> None:
+        """Give back the memory of all units, so that an idle worker process is a small one."""
+        self._known.clear()
+        self._size = 0
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text's tokens."""
         parts, start = [b""], 0

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
-import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +16,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.byte_encoding import UnitEncoder
 from ledgerlake.llm.storage import materialise
 from ledgerlake.llm.words import texts
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 32_768  # characters from which a text is split
-CACHED_UNITS = 400_000
+KNOWN_BYTES = 32_000_000  # memory that each worker spends on units it has met before
+WHOLE = r"(?s).+"  # the units of a vocabulary whose pieces may reach across anything
 _NONE = -1e18  # score of a path that does not exist
 
 
+def _word_units(pieces: Iterable[str]) -> str:
+    """The pattern of the units of a vocabulary whose pieces have spaces in front only, and no line breaks.
+
+    Where no piece joins letters to anything else, words and what stands between them are units of their own.
+    """
+    known = [piece.lstrip(" ") for piece in pieces]
+    mixed = {c for piece in known if re.search(r"[^\W\d_]", piece) and re.search(r"[\W\d_]", piece) for c in piece if c.isalnum()}
+    if any(c.isalpha() for c in mixed):
+        return r" *[^ \n]+| +|\n"
+    others = re.escape("".join(sorted(mixed)))  # digits such as superscripts, which pieces do join to marks
+    return rf" *(?:[^\W\d_{others}]+|(?:[^\w \n]|[\d_{others}])+)| +|\n"
+
+
 @dataclass(frozen=True)
 class Pieces:
     """A vocabulary: id and score of every piece, with spaces written as spaces.
@@ -40,6 +56,10 @@ class Pieces:
     longest: int
     units: str  # pattern of the parts of a text that no piece reaches across
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids."""
+        return b"".join(map(self.names.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
+
     @classmethod
     def load(cls, path: str | None = None) -> Pieces:
         """Read a model file; without a path, the one in the folder that TOKENIZER_DIR names."""
@@ -61,9 +81,9 @@ class Pieces:
         ordinary = [s for s in scores.values() if s > -1e8]
         joined = {c for p in ids if len(p) > 1 for c in p}
         if any(" " in p.lstrip(" ") for p in ids):
-            units = r"(?s).+"
+            units = WHOLE
         else:  # a piece has spaces in front only, so a text falls apart before them and around line breaks
-            units = r" *[^ \n]+| +|\n" if "\n" not in joined else r" *[^ ]+| +"
+            units = _word_units(ids) if "\n" not in joined else r" *[^ ]+| +"
         return cls(ids, scores, names, model.piece_to_id("<0x00>"), min(ordinary) - 10, max(map(len, ids)), units)
 
 
@@ -71,15 +91,24 @@ class Encoder:
     """Best paths through the pieces of a vocabulary."""
 
     def __init__(self, pieces: Pieces) -> None:
-        self.pieces, self._known = pieces, {}
-        self._unit = re.compile(pieces.units)
+        self.pieces = pieces
+        # The scores of all pieces, and None for what only begins one.
+        self._scores = {piece[:i]: None for piece in pieces.scores for i in range(1, len(piece))} | pieces.scores
+        # Where units begin behind the first: in front of spaces, before and behind line breaks.
+        cut = r"(?!)" if pieces.units == WHOLE else r"(?<=[^ ]) |\n|(?<=\n)." if r"\n" in pieces.units else r"(?<=[^ ]) "
+        self._cut = re.compile(cut)
+        self._units = UnitEncoder(pieces.units, cut, lambda units: [self._best(unit) for unit in units], KNOWN_BYTES)
+        # The score of every id; a character that became bytes counts once, at its first byte.
+        self._score_of = np.zeros(len(pieces.names))
+        self._score_of[[pieces.ids[piece] for piece in pieces.scores]] = list(pieces.scores.values())
+        self._score_of[[pieces.first_byte + b for b in range(256) if b & 0xC0 != 0x80]] = pieces.unknown
 
     def _arrivals(self, text: str, start: int, stop: int) -> tuple[list[float], list[int]]:
         """Best score from ``start`` to every position, and where the last piece on the way begins.
 
         Pieces begin before ``stop`` and may end after it.
         """
-        scores, longest, unknown = self.pieces.scores, self.pieces.longest, self.pieces.unknown
+        scores, unknown = self._scores, self.pieces.unknown
         best, back = [_NONE] * (len(text) + 1), [-1] * (len(text) + 1)
         best[start] = 0.0
         for i in range(start, stop):
@@ -87,8 +116,10 @@ class Encoder:
             if here == _NONE:
                 continue
             alone = False
-            for j in range(i + 1, min(i + longest, len(text)) + 1):
-                score = scores.get(text[i:j])
+            for j in range(i + 1, len(text) + 1):
+                score = scores.get(text[i:j], _NONE)
+                if score == _NONE:
+                    break
                 if score is not None:
                     alone |= j == i + 1
                     if here + score > best[j]:
@@ -107,30 +138,33 @@ class Encoder:
             else:
                 ids.append(piece)
             end = i
-        return np.array(ids[::-1], "<i4").tobytes()
-
-    def unit(self, text: str) -> tuple[float, bytes]:
-        """Score and ids of a part that no piece reaches across."""
-        found = self._known.get(text)
-        if found is None:
-            best, back = self._arrivals(text, 0, len(text))
-            found = best[-1], self._trace(text, back, 0, len(text))
-            if len(self._known) > CACHED_UNITS:
-                self._known.clear()
-            if len(text) <= 64:
-                self._known[text] = found
-        return found
+        return array("i", ids[::-1]).tobytes()
+
+    def _best(self, unit: str) -> bytes:
+        return self._trace(unit, self._arrivals(unit, 0, len(unit))[1], 0, len(unit))
+
+    def forget(self) -> None:
+        """Give back the memory of what was learned, which a task does at its end."""
+        self._units.forget()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, which gets a space in front."""
-        if not text:
-            return np.zeros(0, np.int32)
-        return np.frombuffer(b"".join([self.unit(u)[1] for u in self._unit.findall(" " + text)]), "<i4")
+        return self._units.encode(" " + text if text else "")
+
+    def last_cut(self, text: str, start: int, end: int) -> int | None:
+        """The last place after ``start``, up to ``end``, that no piece reaches across."""
+        reach = 256
+        while True:
+            first = max(start + 1, end + 1 - reach)
+            places = [match.start() for match in self._cut.finditer(text, first, end + 1)]
+            if places or first == start + 1:
+                return places[-1] if places else None
+            reach *= 16
 
     def _ends(self, text: str, size: int) -> tuple[int, int] | None:
         """First and last place in a chunk that no piece reaches across."""
-        cuts = [m.start() for m in self._unit.finditer(text) if 0 < m.start() <= size]
-        return (cuts[0], cuts[-1]) if cuts else None
+        first = self._cut.search(text, 1, size + 1)
+        return (first.start(), self.last_cut(text, 0, size)) if first else None
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """Best scores through a chunk, by its boundary states.
@@ -147,7 +181,7 @@ class Encoder:
                 matrix[a, :tail] = self._arrivals(text, a, size)[0][size : size + tail]
             return matrix
         first, last = cuts
-        middle = sum(self.unit(u)[0] for u in self._unit.findall(text[first:last]))
+        middle = self._score_of[self._units.encode(text[first:last])].sum()
         out = np.array(self._arrivals(text[last:], 0, size - last)[0][size - last : size - last + tail])
         for a in range(min(states, first + 1)):
             matrix[a, :tail] = self._arrivals(text[:first], a, first)[0][first] + middle + out
@@ -160,15 +194,10 @@ class Encoder:
             return self._trace(text, self._arrivals(text, enter, size)[1], enter, end)
         first, last = cuts
         head = self._trace(text, self._arrivals(text[:first], enter, first)[1], enter, first)
-        middle = [self.unit(u)[1] for u in self._unit.findall(text[first:last])]
+        middle = self._units.encode(text[first:last]).tobytes()
         rest = text[last:]
         tail = self._trace(rest, self._arrivals(rest, 0, size - last)[1], 0, end - last)
-        return b"".join([head, *middle, tail])
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids."""
-        names = self.pieces.names
-        return b"".join([names[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
+        return head + middle + tail
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -207,7 +236,7 @@ _ENCODERS: dict[int, Encoder] = {}
 
 
 def _encoder(shared) -> Encoder:
-    """One encoder per worker process, so that what it has learned serves later tasks."""
+    """One encoder per worker process, which serves later tasks too."""
     key = shared.value.first_byte, len(shared.value.ids), shared.value.unknown
     if key not in _ENCODERS:
         _ENCODERS.clear()
@@ -220,11 +249,11 @@ def _ids(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([*values, np.zeros(0, np.int32)]).astype(np.int32))
 
 
-_TOKENS = "doc_id long, ids array<int>, text_crc long"
+_TOKENS = "doc_id long, ids array<int>, text_sha256 string"
 
 
 def encode_pieces(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFrame:
-    """Token ids of every whole text: ``doc_id``, ``ids`` and ``text_crc``, the CRC-32 of the text.
+    """Token ids of every whole text: ``doc_id``, ``ids`` and ``text_sha256``, the digest of the text.
 
     The ids are the segmentation with the best sum of piece scores.
 
@@ -234,8 +263,8 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFr
     no ids; every row comes back, also one without an id or with that of another.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
-    crc = F.crc32(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), crc.alias("text_crc"))
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"), 256)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), digest.alias("text_sha256"))
     size = F.coalesce(F.length("text"), F.lit(0))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,14 +274,21 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFr
                 batch = all_rows.slice(at, 200)
                 ids = [encoder.encode(data.tobytes().decode("utf-8", "replace")) for data in texts(batch.column("text"))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), _ids(ids), batch.column("text_crc")], ["doc_id", "ids", "text_crc"]
+                    [batch.column("doc_id"), _ids(ids), batch.column("text_sha256")], ["doc_id", "ids", "text_sha256"]
                 )
+        encoder.forget()
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(shared)
         for frame in frames:
             for row, text in frame.itertuples(index=False):
-                text = " " + text
-                parts = [(text[i : i + chunk + pieces_longest], min(chunk, len(text) - i)) for i in range(0, len(text), chunk)]
+                text, parts, start = " " + text, [], 0
+                while start < len(text):
+                    end = min(start + chunk, len(text))
+                    if end < len(text):  # only a run without spaces that fills a chunk is cut inside
+                        end = encoder.last_cut(text, start, end) or end
+                    parts.append((text[start : end + pieces_longest], end - start))
+                    start = end
                 yield pd.DataFrame({"row": row, "no": range(len(parts)), "part": [p for p, _ in parts],
                                     "size": [n for _, n in parts]})
 
@@ -261,6 +297,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFr
         for frame in frames:
             found = [encoder.transfer(p, n).astype("<f8").tobytes() for p, n in zip(frame["part"], frame["size"], strict=True)]
             yield pd.DataFrame({"row": frame["row"], "no": frame["no"], "matrix": found})
+        encoder.forget()
 
     def solve(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("no")
@@ -274,6 +311,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFr
             columns = (frame[c] for c in ("part", "size", "enter", "leave"))
             ids = [np.frombuffer(encoder.between(*row), "<i4") for row in zip(*columns, strict=True)]
             yield pd.DataFrame({"row": frame["row"], "no": frame["no"], "ids": ids})
+        encoder.forget()
 
     pieces_longest = pieces.longest
     short = rows.where(size < chunk).mapInArrow(whole, _TOKENS)
@@ -287,8 +325,8 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFr
         traced, "row long, no int, ids array<int>"
     )
     joined = traces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts"))
-    joined = joined.join(long.select("row", "doc_id", "text_crc"), "row")
-    return short.union(joined.select("doc_id", F.flatten("parts.ids").alias("ids"), "text_crc"))
+    joined = joined.join(long.select("row", "doc_id", "text_sha256"), "row")
+    return short.union(joined.select("doc_id", F.flatten("parts.ids").alias("ids"), "text_sha256"))
 
 
 def decode_pieces(tokens: DataFrame, pieces: Pieces) -> DataFrame:
@@ -296,10 +334,10 @@ def decode_pieces(tokens: DataFrame, pieces: Pieces) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        decode = shared.value.decode
         for batch in batches:
             column = batch.column("ids")
-            found = [encoder.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in column]
+            found = [decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in column]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.string())], ["doc_id", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
@@ -310,10 +348,10 @@ def with_round_trip(tokens: DataFrame, pieces: Pieces) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        decode = shared.value.decode
         for batch in batches:
-            found = [encoder.decode(ids.values.to_numpy()).encode() for ids in batch.column("ids")]
-            same = [zlib.crc32(text) == crc for text, crc in zip(found, batch.column("text_crc").to_pylist(), strict=True)]
+            found = [decode(ids.values.to_numpy()).encode() for ids in batch.column("ids")]
+            same = [hashlib.sha256(text).hexdigest() == digest for text, digest in zip(found, batch.column("text_sha256").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pc.list_value_length(batch.column("ids")), batch.column("ids"), pa.array(same, pa.bool_())],
                 ["doc_id", "n_tokens", "ids", "round_trip"],
