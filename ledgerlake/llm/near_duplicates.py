@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import materialise
@@ -16,7 +16,7 @@ BINS = 128  # of the one permutation; a power of two
 ROWS = 5  # bins joined to one band: 25 bands, so a pair at similarity 0.8 is missed once in 20,000
 PAIRED_BUCKET = 8  # buckets up to this size compare all their members, larger ones go by stars
 
-_PROFILE = "doc_id long, n_shingles long, set_id long, bands array<long>"
+_PROFILE = "doc_id long, n_shingles long, set_id long, set_check long, bands array<long>"
 
 
 def _probes() -> np.ndarray:
@@ -45,15 +45,18 @@ def _profiles(size: int):
         probes, n_bands = _probes(), BINS // ROWS
         seeds = mix(np.arange(1, n_bands + 1, dtype=np.uint64))
         for batch in batches:
-            counts, ids, bands = [], [], []
+            counts, ids, checks, bands = [], [], [], []
             for data in texts(batch.column("text")):
                 shingles = shingle_set(data, size)
                 counts.append(len(shingles))
                 if not len(shingles):
                     ids.append(None)
+                    checks.append(None)
                     bands.append(None)
                     continue
-                ids.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
+                once = mix(shingles)
+                ids.append(int(once.sum(dtype=np.uint64).view(np.int64)))
+                checks.append(int(mix(once).sum(dtype=np.uint64).view(np.int64)))
                 rows = mix(signature(shingles, probes)[: n_bands * ROWS].reshape(n_bands, ROWS))
                 key = seeds.copy()
                 for r in range(ROWS):
@@ -61,8 +64,8 @@ def _profiles(size: int):
                 bands.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "bands"],
+                 pa.array(checks, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "set_check", "bands"],
             )
 
     return run
@@ -70,17 +73,28 @@ def _profiles(size: int):
 
 def _full_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probes = _probes()
         for batch in batches:
-            sets = [shingle_set(data, size).view(np.int64) for data in texts(batch.column("text"))]
+            sets = [shingle_set(data, size) for data in texts(batch.column("text"))]
+            bins = [signature(own, probes).astype("<u4").tobytes() if len(own) else None for own in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
+                [batch.column("doc_id").cast(pa.int64()), pa.array([len(own) for own in sets], pa.int64()),
+                 pa.array(bins, pa.binary()), pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n", "bins", "shingles"],
             )
 
     return run
 
 
-def _ordered(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _bin_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every distinct value among the bins of a document."""
+    for batch in batches:
+        values = np.frombuffer(b"".join(batch.column("bins").to_pylist()), "<u4").astype(np.uint64).reshape(-1, BINS)
+        keys = mix(values + (np.arange(1, BINS + 1, dtype=np.uint64) << np.uint64(32)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column("doc_id").to_numpy(), BINS))],
+            ["key", "doc_id"],
+        )
 
 
 def candidate_edges(members: DataFrame) -> DataFrame:
@@ -89,7 +103,8 @@ def candidate_edges(members: DataFrame) -> DataFrame:
     A bucket of up to ``PAIRED_BUCKET`` members pairs them all. A larger one is a
     star around two members: the one that meets the most others over all
     buckets, which for copies of one text is the text they were made from, and
-    one that differs from bucket to bucket.
+    one drawn by one of eight orders, so that buckets with nearly the same
+    members share their centres and buckets with others do not.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(sizes, "key")
@@ -104,52 +119,59 @@ def candidate_edges(members: DataFrame) -> DataFrame:
     large = large.join(met, "doc_id").withColumn(
         "weight", F.shiftleft("met", 31) + F.xxhash64("doc_id").bitwiseAND(F.lit(2**31 - 1))
     )
-    mask = F.col("key").bitwiseAND(F.lit(2**62 - 1))
     centres = large.groupBy("key").agg(
         F.max_by("doc_id", "weight").alias("hub"),
-        F.min(F.col("doc_id").bitwiseXOR(mask)).alias("other"),
-    ).withColumn("other", F.col("other").bitwiseXOR(mask))
+        F.min_by("doc_id", F.xxhash64("doc_id", F.pmod("key", F.lit(8)))).alias("other"),
+    )
     stars = large.select("key", "doc_id").join(centres, "key").select(
         "doc_id", F.explode(F.array("hub", "other")).alias("centre")
     )
-    stars = stars.where("doc_id != centre").select(*_ordered(F.col("doc_id"), F.col("centre")))
+    stars = stars.where("doc_id != centre").select(
+        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")
+    )
     return pairs.union(stars).distinct()
 
 
-def divided_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The members of buckets in which several components meet.
+def crowd_edges(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Further pairs among the members of large buckets, whom a star alone may leave apart.
 
-    With the ``component`` of each, the one that most members of its bucket have
-    (``main``), and how many are ``outside`` of that.
+    Their buckets are divided by every single bin. Members that have something in
+    common which the crowd has not then meet in a small bucket and are paired;
+    what stays large is alike in that bin and gets a star with centres of its own.
     """
-    found = found.select(F.col("node").alias("doc_id"), "component")
-    members = members.join(found, "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mains = sizes.groupBy("key").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")
-    )
-    return members.join(mains.where("outside > 0"), "key")
+    large = members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED_BUCKET).select("key")
+    crowd = members.join(large, "key", "left_semi").select("doc_id").distinct()
+    bins = sets.select("doc_id", "bins").join(crowd, "doc_id", "left_semi")
+    return candidate_edges(materialise(bins.mapInArrow(_bin_members, "key long, doc_id long")))
 
 
-def edges_between_groups(buckets: DataFrame, centres: int) -> DataFrame:
-    """Pairs of different components in a bucket, with one of about ``centres`` members outside of its main component.
+def likely(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The edges that may reach the similarity, by set sizes (exactly) and by the share of equal bins.
 
-    Where no more than ``centres`` are outside, these are all pairs of different components.
+    Equal bins estimate the similarity with a standard deviation of 4 points or
+    less for sets that fill the bins; a pair goes if it is 20 points short.
+    Smaller sets are cheap to compare and all stay.
     """
-    drawn = F.pmod(F.xxhash64("doc_id", "key", F.lit(centres)), "outside") < centres
-    chosen = buckets.where((F.col("component") != F.col("main")) & drawn).select(
-        "key", F.col("doc_id").alias("centre"), F.col("component").alias("of_centre")
-    )
-    pairs = buckets.join(chosen, "key").where("component != of_centre")
-    return pairs.select(*_ordered(F.col("doc_id"), F.col("centre"))).distinct()
+    first = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("bins").alias("bins_a"))
+    second = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("bins").alias("bins_b"))
+    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    both = edges.join(second, "b").join(first, "a").where(near)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, BINS)
+                    for c in ("bins_a", "bins_b"))
+            smaller = np.minimum(batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy())
+            stays = ((a == b).mean(axis=1) * 100 >= percent - 20) | (smaller < 2 * BINS)
+            yield batch.select(["a", "b"]).filter(pa.array(stays))
+
+    return both.mapInArrow(run, "a long, b long")
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets of the documents named in ``ids``."""
+    """Size, signature and whole shingle set of the documents named in ``ids``."""
     asked = docs.join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return materialise(asked.mapInArrow(_full_sets(size), "doc_id long, shingles array<long>"))
+    return materialise(asked.mapInArrow(_full_sets(size), "doc_id long, n long, bins binary, shingles array<long>"))
 
 
 def confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -201,30 +223,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     profiles = materialise(docs.mapInArrow(_profiles(size), _PROFILE))
-    nodes = profiles.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
+    same_set = ["n_shingles", "set_id", "set_check"]
+    nodes = profiles.where("set_id is not null and doc_id is not null").groupBy(same_set).agg(
         F.min("doc_id").alias("first_id")
     )
     bands = profiles.select("doc_id", "bands").join(nodes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     members = bands.select("doc_id", F.explode("bands").alias("key")).distinct()
     met = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = materialise(members.join(met, "key", "left_semi"))
-    # Whoever shares a bucket may be compared, now or in a later round: one reading of the texts serves all.
     sets = full_sets(docs, members.select("doc_id"), size)
-    found = components(confirmed(candidate_edges(members), sets, percent))
-    # Stars leave pairs of large buckets out: those are compared until no two groups are left that were not.
-    large = members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED_BUCKET).select("key")
-    members, centres = materialise(members.join(large, "key", "left_semi")), PAIRED_BUCKET
-    while not members.isEmpty():
-        buckets = materialise(divided_buckets(members, found))
-        links = materialise(confirmed(edges_between_groups(buckets, centres), sets, percent))
-        if not links.isEmpty():
-            found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
-        members = buckets.where(F.col("outside") > centres).select("key", "doc_id")
-        centres *= 8
+    edges = materialise(candidate_edges(members).union(crowd_edges(members, sets)).distinct())
+    found = components(confirmed(materialise(likely(edges, sets, percent)), sets, percent))
     labels = nodes.join(found, nodes["first_id"] == found["node"], "left").select(
-        "set_id", F.coalesce("component", "first_id").alias("component_id")
+        *same_set, F.coalesce("component", "first_id").alias("component_id")
     )
-    result = profiles.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")
+    result = profiles.select("doc_id", *same_set).join(labels, same_set, "left")
     component = F.coalesce("component_id", "doc_id")
     return result.select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
