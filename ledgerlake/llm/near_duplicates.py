@@ -92,25 +92,26 @@ def _bin_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.frombuffer(b"".join(batch.column("bins").to_pylist()), "<u4").astype(np.uint64).reshape(-1, BINS)
         keys = mix(values + (np.arange(1, BINS + 1, dtype=np.uint64) << np.uint64(32)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column("doc_id").to_numpy(), BINS))],
-            ["key", "doc_id"],
+            [pa.array(keys.ravel().view(np.int64)),
+             *(pa.array(np.repeat(batch.column(c).to_numpy(), BINS)) for c in ("doc_id", "component"))],
+            ["key", "doc_id", "component"],
         )
 
 
-def candidate_edges(members: DataFrame) -> DataFrame:
-    """Pairs to compare, from bucket members (``key``, ``doc_id``): linear in the bucket sizes.
+def candidate_edges(members: DataFrame, centres: tuple[str, ...]) -> DataFrame:
+    """Pairs of different components to compare, from bucket members (``key``, ``doc_id``, ``component``).
 
     A bucket of up to ``PAIRED_BUCKET`` members pairs them all. A larger one is a
-    star around two members: the one that meets the most others over all
-    buckets, which for copies of one text is the text they were made from, and
-    one drawn by one of eight orders, so that buckets with nearly the same
-    members share their centres and buckets with others do not.
+    star around one or two members, so pairs grow in line with the bucket: the
+    ``hub`` meets the most others over all buckets, which for copies of one text
+    is the text they were made from; the ``other`` is drawn by one of eight
+    orders, so that buckets with nearly the same members share it.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(sizes, "key")
-    small = members.where(F.col("n") <= PAIRED_BUCKET).select("key", "doc_id")
+    small = members.where(F.col("n") <= PAIRED_BUCKET).select("key", "doc_id", "component")
     pairs = (
-        small.alias("x").join(small.alias("y"), "key").where("x.doc_id < y.doc_id")
+        small.alias("x").join(small.alias("y"), "key").where("x.doc_id < y.doc_id and x.component != y.component")
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
     large = members.where(F.col("n") > PAIRED_BUCKET)
@@ -119,30 +120,36 @@ def candidate_edges(members: DataFrame) -> DataFrame:
     large = large.join(met, "doc_id").withColumn(
         "weight", F.shiftleft("met", 31) + F.xxhash64("doc_id").bitwiseAND(F.lit(2**31 - 1))
     )
-    centres = large.groupBy("key").agg(
-        F.max_by("doc_id", "weight").alias("hub"),
-        F.min_by("doc_id", F.xxhash64("doc_id", F.pmod("key", F.lit(8)))).alias("other"),
+    member = F.struct(F.col("doc_id").alias("id"), F.col("component").alias("of"))
+    chosen = large.groupBy("key").agg(
+        F.max_by(member, "weight").alias("hub"),
+        F.min_by(member, F.xxhash64("doc_id", F.pmod("key", F.lit(8)))).alias("other"),
     )
-    stars = large.select("key", "doc_id").join(centres, "key").select(
-        "doc_id", F.explode(F.array("hub", "other")).alias("centre")
+    stars = large.select("key", "doc_id", "component").join(chosen, "key").select(
+        "doc_id", "component", F.explode(F.array(*centres)).alias("centre")
     )
-    stars = stars.where("doc_id != centre").select(
-        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")
+    stars = stars.where("component != centre.of").select(
+        F.least("doc_id", "centre.id").alias("a"), F.greatest("doc_id", "centre.id").alias("b")
     )
     return pairs.union(stars).distinct()
 
 
-def crowd_edges(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Further pairs among the members of large buckets, whom a star alone may leave apart.
+def crowd_members(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of large buckets, whom a hub alone may leave apart, in those buckets and in finer ones.
 
-    Their buckets are divided by every single bin. Members that have something in
-    common which the crowd has not then meet in a small bucket and are paired;
-    what stays large is alike in that bin and gets a star with centres of its own.
+    The finer buckets hold who is equal in a single bin. Members that have something
+    in common which the crowd has not meet in a small one and are paired; what
+    stays large is alike in that bin and gets a star with centres of its own.
+    Members that are linked by now carry one ``component`` and are not compared again.
     """
     large = members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PAIRED_BUCKET).select("key")
-    crowd = members.join(large, "key", "left_semi").select("doc_id").distinct()
-    bins = sets.select("doc_id", "bins").join(crowd, "doc_id", "left_semi")
-    return candidate_edges(materialise(bins.mapInArrow(_bin_members, "key long, doc_id long")))
+    large = members.select("key", "doc_id").join(large, "key", "left_semi")
+    labels = large.select("doc_id").distinct().join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    bins = sets.select("doc_id", "bins").join(labels, "doc_id")
+    finer = bins.mapInArrow(_bin_members, "key long, doc_id long, component long")
+    return materialise(finer.union(large.join(labels, "doc_id").select("key", "doc_id", "component")))
 
 
 def likely(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -230,10 +237,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     bands = profiles.select("doc_id", "bands").join(nodes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     members = bands.select("doc_id", F.explode("bands").alias("key")).distinct()
     met = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = materialise(members.join(met, "key", "left_semi"))
+    members = materialise(members.join(met, "key", "left_semi").withColumn("component", F.col("doc_id")))
     sets = full_sets(docs, members.select("doc_id"), size)
-    edges = materialise(candidate_edges(members).union(crowd_edges(members, sets)).distinct())
-    found = components(confirmed(materialise(likely(edges, sets, percent)), sets, percent))
+
+    def links(edges: DataFrame) -> DataFrame:
+        return confirmed(materialise(likely(materialise(edges), sets, percent)), sets, percent)
+
+    found = components(links(candidate_edges(members, ("hub",))))
+    further = links(candidate_edges(crowd_members(members, found, sets), ("hub", "other")))
+    found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(further))
     labels = nodes.join(found, nodes["first_id"] == found["node"], "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component_id")
     )
