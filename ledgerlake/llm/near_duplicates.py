@@ -223,6 +223,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the
     least id reachable over links) and ``kept`` (true for that document).
+    Links are found by signature and confirmed on full sets: a pair at exactly 80 %
+    fails to share a bucket once in 20,000, and in a crowd of alike texts a link may be
+    missed that no centre and no rarer text in common shows.
     Documents with equal sets are one node, so thousands of copies cost one
     comparison. Texts that are null or have no words have no shingles, link with
     nothing and are kept; rows that repeat an id count as one document; rows
