@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerlake import jobs
+from ledgerlake.llm import mixing
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -38,3 +39,12 @@ def test_top_k_per_group_uses_partial_limit(spark, data_root):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_blocks_of_a_mixture_meet_in_a_shuffle(spark):
+    rows = [(i, "ab"[i % 2], "some made-up words " * 20) for i in range(50)]
+    _, pieces = mixing.mixture(spark.createDataFrame(rows, "doc_id long, source string, text string"), 16)
+    pieces.collect()
+    final = pieces._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    joins = [line for line in final.split("\n") if "Join [source_no" in line and "block" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
