@@ -1,11 +1,14 @@
 """Physical plans stay on built-in operators: no Python evaluation, no cartesian joins."""
 
+import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.llm import mixing
+from ledgerlake.sources import landing
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -41,6 +44,15 @@ def test_top_k_per_group_uses_partial_limit(spark, data_root):
     assert "WindowGroupLimit" in plan
 
 
+def test_no_task_compares_more_lines_than_its_share(spark, monkeypatch):
+    monkeypatch.setattr(landing, "LINES_PER_TASK", 50)
+    rows = [("Fatura_2025-01-20.csv", i % 1000, datetime.datetime(2025, 1, 21)) for i in range(2000)]
+    lines = spark.createDataFrame(rows, "arquivo_origem string, num_linha int, recebido_em timestamp_ntz")
+    once = landing.current_statement_lines(lines).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in once.groupBy("task").count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 100
+
+
 def test_blocks_of_a_mixture_meet_in_a_shuffle(spark):
     rows = [(i, "ab"[i % 2], "some made-up words " * 20) for i in range(50)]
     _, pieces = mixing.mixture(spark.createDataFrame(rows, "doc_id long, source string, text string"), 16)
