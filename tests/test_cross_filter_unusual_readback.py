@@ -55,6 +55,25 @@ def test_rankings_keep_the_ten_largest(spark):
     assert sorted(r.item for r in charts.collect()) == ["shop 00", *[f"shop {i:02}" for i in range(5, 14)]]
 
 
+def test_whole_months_of_a_range_are_read_as_months(spark):
+    first, last = DAY, datetime.date(2026, 2, 10)
+    ranges = {1: (None, None), 2: (datetime.date(2025, 4, 2), datetime.date(2026, 1, 31)), 3: (DAY, DAY),
+              4: (datetime.date(2025, 5, 30), datetime.date(2025, 6, 2)), 5: (last, first), 6: (datetime.date(2025, 7, 1), None)}
+    saved = spark.createDataFrame([(i, lo, hi, *[None] * 5) for i, (lo, hi) in ranges.items()], SAVED)
+    spans = defaultdict(list)
+    for r in selections.selection_spans(saved, first, last).collect():
+        spans[r.selecao_id].append((r.mes_inteiro, r.inicio))
+    for i, (lo, hi) in ranges.items():
+        days = Counter()
+        for whole, start in spans.get(i, ()):
+            length = (start.replace(day=28) + datetime.timedelta(4)).replace(day=1) - start if whole else datetime.timedelta(1)
+            days.update(start + datetime.timedelta(d) for d in range(length.days))
+        inside = [d for d in (first + datetime.timedelta(d) for d in range((last - first).days + 1)) if (lo or d) <= d <= (hi or d)]
+        assert all(days[d] == 1 for d in inside) and (hi is None or not days or max(days) <= hi)
+        assert lo is None or not days or min(days) >= lo
+    assert {i: len(s) for i, s in spans.items()} == {1: 12, 2: 29 + 9, 3: 1, 4: 4, 6: 8}
+
+
 def test_unusual_purchases_match_the_plain_rule(spark):
     rng, rows = random.Random(4), []
     for card, n in (("hot", 1500), ("quiet", 60), ("rare", 8), (None, 40)):
